@@ -165,4 +165,4 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
         .select(F.explode(one_smaller_subsets(F.col("items"))).alias("items"), "freq")
         .distinct()
     )
-    return itemsets.join(children, ["items", "freq"], "left_anti")
+    return itemsets.join(children, ["items", "freq"], "left_anti").select(*itemsets.columns)

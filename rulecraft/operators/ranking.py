@@ -67,7 +67,8 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name:
     joined = positioned.join(firsts, _null_safe_keys(positioned, firsts, group_cols))
     for c in group_cols:
         joined = joined.drop(firsts[c])
-    return joined.withColumn(name, (F.col(pos) - F.col("__gfirst") + 1).cast("bigint")).drop(pos, "__gfirst")
+    ranked = joined.withColumn(name, (F.col(pos) - F.col("__gfirst") + 1).cast("bigint"))
+    return ranked.select(*df.columns, name)
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

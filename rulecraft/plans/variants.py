@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from rulecraft.operators import logs as L
 from rulecraft.operators import mining, rules as R
 from rulecraft.operators import variants as V
-from rulecraft.operators.ranking import top_k_within
+from rulecraft.operators.ranking import rank_within, top_k_within
 from rulecraft.schemas import MEMBER, MEMBER_BASKETS
 from rulecraft.session import work_dir
 from rulecraft.sources import shards, tables
@@ -239,3 +239,43 @@ def variant_level_rules(spark: SparkSession, data_dir: str, min_support: float =
     itemsets, n = mining.frequent_itemsets(baskets, min_support, ["log_id", "side"])
     rules = R.association_rules(itemsets, n).select("antecedents", "consequents", "freq", "support", "confidence", "lift")
     return R.rank_rules(rules)
+
+
+def merge_catalog(catalog: DataFrame, new_members: DataFrame) -> DataFrame:
+    """Upsert the variants of ``new_members`` into ``catalog``.
+
+    ``catalog`` holds species, variant_id, item, ability, moves; ``new_members``
+    holds kept members (canonical ``moves``) with file_name, side and slot.
+    Existing variants keep their ids; a new variant of a species is numbered
+    after that species' largest id, in first-sight order among the new
+    members.  Returns the merged catalog with ``is_new``.
+    """
+    seen = new_members.groupBy(*V.VARIANT_KEY).agg(F.min(F.struct("file_name", "side", "slot")).alias("first"))
+    old = catalog.select(*V.VARIANT_KEY, "variant_id")
+    unseen = seen.join(old, V.variant_join_condition(seen, old), "left_anti")
+    top = catalog.groupBy("species").agg(F.max("variant_id").alias("top"))
+    ranked = rank_within(unseen, ["species"], [F.col("first").asc()], "rank").join(top, "species", "left")
+    fresh = ranked.select(
+        "species", (F.coalesce("top", F.lit(-1)) + F.col("rank")).cast("int").alias("variant_id"),
+        "item", "ability", "moves", F.lit(True).alias("is_new"))
+    return catalog.select("species", "variant_id", "item", "ability", "moves", F.lit(False).alias("is_new")).unionByName(fresh)
+
+
+def merge_variant_catalog_into(spark: SparkSession, catalog_path: str, new_logs: DataFrame, vocab: DataFrame,
+                               out_dir: str) -> DataFrame:
+    """Merge the variants of ``new_logs`` into the catalog table at ``catalog_path``.
+
+    Existing rows are never rewritten: only new variants are appended to the
+    table.  The new logs' baskets are then encoded with the merged ids and
+    written to ``out_dir/baskets``.  Returns the merged catalog.
+    """
+    enc = encode(new_logs, vocab)
+    catalog = spark.read.parquet(catalog_path)
+    merged = merge_catalog(catalog, enc.members).persist()
+    merged.where("is_new").drop("is_new").write.mode("append").parquet(catalog_path)
+    tokens = V.attach_variant_ids(enc.members, merged.drop("is_new"))
+    base = L.distinct_logs(new_logs, "p1", "p2", F.col("p1team.species").alias("p1team"),
+                           F.col("p2team.species").alias("p2team"))
+    sides = L.sides(base).join(enc.problems.select("log_id").distinct(), "log_id", "left_anti")
+    write_table(V.encode_baskets(tokens, sides), f"{out_dir}/baskets")
+    return merged
