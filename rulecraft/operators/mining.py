@@ -45,6 +45,16 @@ def basket_sets(baskets: DataFrame, key_cols: list[str], items_col: str = "items
     return baskets.select(*key_cols, item_set(F.col(items_col)).alias("items"))
 
 
+def to_baskets(rows: DataFrame, id_cols: list[str], item_col: str) -> DataFrame:
+    """Baskets from any long table: one row per ``id_cols`` key with the sorted
+    distinct non-null values of ``item_col`` as ``items``.
+
+    ``collect_set`` is partially aggregated, and a basket holds one entry per
+    distinct item, so a basket is as large as its own item set and no larger.
+    """
+    return rows.groupBy(*id_cols).agg(F.array_sort(F.collect_set(item_col)).alias("items"))
+
+
 def item_counts(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
 

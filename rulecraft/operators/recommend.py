@@ -181,5 +181,5 @@ def replay(drafts: DataFrame, replies: DataFrame, itemsets: DataFrame, n: int, t
             (F.col("ordinal") > F.col("start")) & (F.col("ordinal") <= F.col("end"))
         ).select("session_id", "ordinal", (F.col("ordinal") - F.col("start")).alias("rank"), "is_accept")
     else:
-        offers = ordinals.limit(0).select("session_id", "ordinal", F.lit(0).cast("bigint").alias("rank"), "is_accept")
+        offers = ordinals.where(F.lit(False)).select("session_id", "ordinal", F.lit(0).cast("bigint").alias("rank"), "is_accept")
     return final, offers

@@ -77,3 +77,11 @@ def paste_problems(pastes: DataFrame, width: int = TEAM_WIDTH) -> DataFrame:
         .when(F.col("no_colon") > 0, "no_colon")
     )
     return out.withColumn("problem", problem).where(F.col("problem").isNotNull())
+
+
+def read_paste_files(spark, path: str) -> DataFrame:
+    """Pasted text files under ``path`` as (file_name, body): one row per file,
+    read whole as UTF-8 text, ready for ``paste_blocks`` with ``file_name`` as
+    the paste key."""
+    return spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"), F.col("value").alias("body"))
