@@ -265,17 +265,23 @@ def merge_variant_catalog_into(spark: SparkSession, catalog_path: str, new_logs:
                                out_dir: str) -> DataFrame:
     """Merge the variants of ``new_logs`` into the catalog table at ``catalog_path``.
 
-    Existing rows are never rewritten: only new variants are appended to the
-    table.  The new logs' baskets are then encoded with the merged ids and
-    written to ``out_dir/baskets``.  Returns the merged catalog.
+    Existing rows are never rewritten: the new variants are first written to
+    ``out_dir/new_variants`` (so they are computed once, against the catalog
+    as it was), then appended to the catalog table.  The new logs' baskets
+    are encoded with the merged ids and written to ``out_dir/baskets``.
+    Returns the merged catalog with ``is_new``.
     """
     enc = encode(new_logs, vocab)
-    catalog = spark.read.parquet(catalog_path)
-    merged = merge_catalog(catalog, enc.members).persist()
-    merged.where("is_new").drop("is_new").write.mode("append").parquet(catalog_path)
-    tokens = V.attach_variant_ids(enc.members, merged.drop("is_new"))
+    before = spark.read.parquet(catalog_path)
+    fresh = write_table(merge_catalog(before, enc.members).where("is_new").drop("is_new"),
+                        f"{out_dir}/new_variants")
+    fresh.write.mode("append").parquet(catalog_path)
+    after = spark.read.parquet(catalog_path)
+    tokens = V.attach_variant_ids(enc.members, after)
     base = L.distinct_logs(new_logs, "p1", "p2", F.col("p1team.species").alias("p1team"),
                            F.col("p2team.species").alias("p2team"))
     sides = L.sides(base).join(enc.problems.select("log_id").distinct(), "log_id", "left_anti")
     write_table(V.encode_baskets(tokens, sides), f"{out_dir}/baskets")
-    return merged
+    marks = fresh.select("species", "variant_id", F.lit(True).alias("is_new"))
+    return after.join(marks, ["species", "variant_id"], "left").select(
+        "species", "variant_id", "item", "ability", "moves", F.coalesce("is_new", F.lit(False)).alias("is_new"))
