@@ -14,21 +14,26 @@ def item_set(items: Column) -> Column:
     )
 
 
-def bit_masks(size: Column, low: int, high: Column | int | None = None, *, proper: bool = False) -> Column:
-    """Masks over ``size`` positions whose popcount lies in [low, high].
+# Widest item array whose subsets are enumerated by bitmask.
+MASK_WIDTH = 24
 
-    ``proper`` leaves out the full mask, giving the non-empty proper subsets.
-    """
+
+def mask_sequence(size: Column, *, proper: bool = False) -> Column:
+    """Masks 1 .. 2^size - 1 (2^size - 2 when ``proper``) as an array to explode;
+    empty when there is none.  Explode it, then keep rows with ``mask_in_range``
+    (a plain filter in generated code)."""
     top = F.pow(F.lit(2.0), size).cast("bigint") - F.lit(2 if proper else 1)
-    seq = F.sequence(F.lit(1).cast("bigint"), top)
-    hi = size if high is None else (F.least(F.lit(high), size) if isinstance(high, int) else high)
+    # sequence(1, 0) is [1, 0], so sizes that give no mask must be guarded.
+    return F.when(top >= 1, F.sequence(F.lit(1).cast("bigint"), top)).otherwise(F.array().cast("array<bigint>"))
 
-    def keep(m):
-        bits = F.bit_count(m)
-        return (bits >= low) & (bits <= hi)
 
-    # sequence(1, 0) is [1, 0], so sizes that give no mask must be guarded.
-    return F.when(top >= 1, F.filter(seq, keep)).otherwise(F.array().cast("array<bigint>"))
+def mask_in_range(mask: Column, low: int, high: Column | int | None = None) -> Column:
+    """Whether the mask selects between ``low`` and ``high`` items."""
+    bits = F.bit_count(mask)
+    cond = bits >= low
+    if high is not None:
+        cond = cond & (bits <= (F.lit(high) if isinstance(high, int) else high))
+    return cond
 
 
 def subset_by_mask(items: Column, mask: Column) -> Column:
@@ -37,6 +42,7 @@ def subset_by_mask(items: Column, mask: Column) -> Column:
 
 
 def complement_by_mask(items: Column, mask: Column) -> Column:
+    """Elements of ``items`` whose position bit is clear in ``mask`` (order kept)."""
     return F.filter(items, lambda x, i: F.bit_get(mask, i) == 0)
 
 

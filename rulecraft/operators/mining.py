@@ -10,7 +10,7 @@ ones too.  Itemsets are counted exactly:
    size bound, a shuffle join otherwise) -- no superset of an infrequent item
    can be frequent;
 3. enumerate each pruned basket's subsets of size 2..max_length with bitmasks
-   (``sequence`` + ``filter``, all in generated code) and count them with a
+   (an exploded ``sequence`` and a popcount filter) and count them with a
    ``groupBy``.  Map-side partial aggregation collapses hot itemsets before
    the shuffle, so one very common item does not land in one task.
 
@@ -27,11 +27,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulecraft.functions.items import bit_masks, item_set, subset_by_mask
+from rulecraft.functions.items import MASK_WIDTH, item_set, mask_in_range, mask_sequence, subset_by_mask
 
 # Frequent-item tables up to this many rows are broadcast for pruning.
 BROADCAST_ITEM_ROWS = 200_000
-MAX_WIDTH = 24
+MAX_WIDTH = MASK_WIDTH
 
 
 def min_count(n: int, min_support: float) -> int:
@@ -119,8 +119,9 @@ def subset_rows(sets: DataFrame, low: int, max_length: int | None, max_width: in
                                F.size("items").cast("string"))),
     ).otherwise(F.col("items"))
     guarded = sets.select(*keep, width_checked.alias("items"))
-    masks = bit_masks(F.size("items"), low, max_length)
-    return guarded.select(*keep, "items", F.explode(masks).alias("mask")).select(
+    high = F.size("items") if max_length is None else F.least(F.lit(max_length), F.size("items"))
+    masks = guarded.select(*keep, "items", F.explode(mask_sequence(F.size("items"))).alias("mask"))
+    return masks.where(mask_in_range(F.col("mask"), low, high)).select(
         *keep, subset_by_mask(F.col("items"), F.col("mask")).alias("itemset")
     )
 

@@ -7,10 +7,12 @@ a job are served by one join; iterative completion loops over *rounds*
 never over drafts, and checkpoints its state each round so lineage stays
 short and a lost executor does not replay earlier rounds.
 
-Only rules whose antecedent is some draft's set are ever built: the rule
-splits of the itemset table (narrow, generated code) are semi-joined to the
-round's draft keys before the two count joins, so a round costs a scan of
-the itemsets rather than a full rule table.
+One-shot lookups build only the rules whose antecedent is some draft's set:
+the rule splits of the itemset table are semi-joined to the draft keys before
+the two count joins.  The iterative walks instead build their rule table once
+(the best rule per antecedent for the greedy walk, the ranked rules for the
+replay), checkpoint it, and each round only semi-joins it to the round's
+draft keys, so the rounds never re-enumerate itemset splits.
 """
 
 from __future__ import annotations
@@ -67,25 +69,55 @@ def ranked_rules_for_keys(itemsets: DataFrame, n: int, keys: DataFrame, min_lift
     return R.rank_rules(rules_for_keys(itemsets, n, keys, min_lift, max_total))
 
 
+def best_rule_table(itemsets: DataFrame, n: int, min_lift: float | None = None) -> DataFrame:
+    """(antecedents, consequents) of the first-ranked rule of every antecedent,
+    checkpointed.  ``best_rule`` is a partially aggregated ``min``, so a very
+    common antecedent is reduced map-side."""
+    rules = R.association_rules(itemsets, n)
+    if min_lift is not None:
+        rules = R.filter_by_lift(rules, min_lift)
+    return R.best_rule(rules, ["consequents"]).checkpoint(eager=True)
+
+
+def ranked_rule_table(itemsets: DataFrame, n: int, min_lift: float | None = None,
+                      max_total: int | None = None) -> DataFrame:
+    """(antecedents, consequents, rank) of every rule, ranked within its
+    antecedent and checkpointed; ``max_total`` drops rules whose two sides
+    together exceed it."""
+    sets = itemsets if max_total is None else itemsets.where(F.col("size") <= max_total)
+    rules = R.association_rules(sets, n)
+    if min_lift is not None:
+        rules = R.filter_by_lift(rules, min_lift)
+    ranked = R.rank_rules(rules.select("antecedents", "consequents", "confidence", "lift"))
+    return ranked.select("antecedents", "consequents", "rank").checkpoint(eager=True)
+
+
+def _for_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose antecedent is one of the (size-checked) keys."""
+    return table.join(_maybe_broadcast(keys.select("antecedents").distinct()), "antecedents", "left_semi")
+
+
 def greedy_complete(drafts: DataFrame, key_cols: list[str], itemsets: DataFrame, n: int,
-                    target: int = 6, min_lift: float | None = None) -> DataFrame:
+                    target: int = 6, min_lift: float | None = None,
+                    best: DataFrame | None = None) -> DataFrame:
     """Grow each draft one item per round: the smallest item of the best rule
     for the draft's set, until ``target`` items or no rule.
 
-    ``drafts`` holds ``key_cols`` and ``items`` (distinct, in order).  Returns
-    key_cols, items, status ('complete' or 'no_rule') and added.
+    ``drafts`` holds ``key_cols`` and ``items`` (distinct, in order).  ``best``
+    is a ``best_rule_table``, built here when not given.  Returns key_cols,
+    items, status ('complete' or 'no_rule') and added.
     """
     state = drafts.select(*key_cols, "items", F.lit(0).alias("added"),
                           F.lit(None).cast("string").alias("status"))
     state = _settle_full(state, target).checkpoint(eager=True)
+    if best is None:
+        best = best_rule_table(itemsets, n, min_lift)
     for _ in range(target):
         active = state.where(F.col("status").isNull())
         if active.isEmpty():
             break
-        keys = active.select(draft_key(F.col("items")).alias("antecedents"))
-        rules = rules_for_keys(itemsets, n, keys, min_lift)
-        best = R.best_rule(rules, ["consequents"])
-        stepped = active.withColumn("antecedents", draft_key(F.col("items"))).join(best, "antecedents", "left")
+        active = active.withColumn("antecedents", draft_key(F.col("items")))
+        stepped = active.join(_for_keys(best, active), "antecedents", "left")
         stepped = stepped.select(
             *key_cols,
             F.when(F.col("consequents").isNotNull(), F.concat("items", F.array(F.col("consequents")[0])))
@@ -112,13 +144,15 @@ def reply_ordinals(replies: DataFrame) -> DataFrame:
 
 
 def replay(drafts: DataFrame, replies: DataFrame, itemsets: DataFrame, n: int, target: int = 6,
-           min_lift: float | None = None) -> tuple[DataFrame, DataFrame]:
+           min_lift: float | None = None, ranked_rules: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Replay accept/reject replies against the ranked rules.
 
     Each round offers the consequents of the rules whose antecedent is the
     draft's set, rank 1 first; a reply other than exactly 'accept' moves to
     the next rank, 'accept' appends the offered items and starts a new round.
     Rules whose two sides exceed ``target`` items are never offered.
+    ``ranked_rules`` is a ``ranked_rule_table`` with that limit, built here
+    when not given.
 
     Returns (final drafts: session_id, items, status, accepted;
     offers: session_id, ordinal, rank, is_accept).
@@ -131,14 +165,15 @@ def replay(drafts: DataFrame, replies: DataFrame, itemsets: DataFrame, n: int, t
         F.lit(0).cast("bigint").alias("consumed"), F.lit(0).alias("accepted"),
         F.lit(None).cast("string").alias("status"))
     state = _settle_full(state, target).checkpoint(eager=True)
+    if ranked_rules is None:
+        ranked_rules = ranked_rule_table(itemsets, n, min_lift, max_total=target)
     rounds = []
     for _ in range(target + 1):
         active = state.where(F.col("status").isNull())
         if active.isEmpty():
             break
         active = active.withColumn("antecedents", draft_key(F.col("items")))
-        ranked = ranked_rules_for_keys(itemsets, n, active.select("antecedents"), min_lift, max_total=target)
-        ranked = ranked.select("antecedents", "consequents", "rank").checkpoint(eager=True)
+        ranked = _for_keys(ranked_rules, active)
         depth = ranked.groupBy("antecedents").agg(F.max("rank").alias("depth"))
         nxt = active.select("session_id", "consumed").join(accepts, "session_id").where(
             F.col("ordinal") > F.col("consumed")).groupBy("session_id").agg(F.min("ordinal").alias("next_accept"))

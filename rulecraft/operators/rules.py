@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulecraft.functions.items import bit_masks, complement_by_mask, subset_by_mask
+from rulecraft.functions.items import complement_by_mask, mask_sequence, subset_by_mask
 from rulecraft.operators.ranking import global_position, rank_within, top_k_within
 
 METRICS = [
@@ -47,8 +47,8 @@ def rule_order(prefix_antecedents: bool = True) -> list[Column]:
 def rule_splits(itemsets: DataFrame) -> DataFrame:
     """(antecedents, consequents, freq) for every split of every itemset of size >= 2."""
     multi = itemsets.where(F.col("size") >= 2).select("items", "freq")
-    masks = bit_masks(F.size("items"), 1, None, proper=True)
-    return multi.select("items", "freq", F.explode(masks).alias("mask")).select(
+    masks = multi.select("items", "freq", F.explode(mask_sequence(F.size("items"), proper=True)).alias("mask"))
+    return masks.select(
         subset_by_mask(F.col("items"), F.col("mask")).alias("antecedents"),
         complement_by_mask(F.col("items"), F.col("mask")).alias("consequents"),
         "freq",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulecraft.functions.items import bit_masks, subset_by_mask
+from rulecraft.functions.items import mask_sequence, subset_by_mask
 from rulecraft.operators import recommend as Rec
 from rulecraft.operators import rules as R
 from rulecraft.plans import pastes as PP
@@ -106,7 +106,7 @@ def rules_containing_species(spark: SparkSession, data_dir: str, max_draft: int
     antecedents = itemsets.where(F.col("size") <= max_draft).select(F.col("items").alias("antecedents"))
     probes = antecedents.select(
         "antecedents", F.size("antecedents").alias("asize"),
-        F.explode(bit_masks(F.size("antecedents"), 1)).alias("mask"),
+        F.explode(mask_sequence(F.size("antecedents"))).alias("mask"),
     ).select("antecedents", "asize", subset_by_mask(F.col("antecedents"), F.col("mask")).alias("probe"))
     matched = probes.join(drafts, ["probe", "asize"]).select("session_id", "antecedents")
     rules = Rec.rules_for_keys(itemsets, n, matched.select("antecedents"))

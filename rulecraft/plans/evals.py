@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulecraft.functions.items import bit_masks, subset_by_mask
+from rulecraft.functions.items import mask_sequence, subset_by_mask
 from rulecraft.operators import logs as L
 from rulecraft.operators import mining
 from rulecraft.operators import recommend as Rec
@@ -121,7 +121,7 @@ def subset_rule_predictions(spark: SparkSession, data_dir: str, min_confidence:
     guarded = F.when(F.size("species_set") > mining.MAX_WIDTH,
                      F.raise_error(F.lit("team wider than the subset limit"))).otherwise(F.col("species_set"))
     subsets = teams.select("log_id", "side", guarded.alias("s")).select(
-        "log_id", "side", "s", F.explode(bit_masks(F.size("s"), 1)).alias("mask")).select(
+        "log_id", "side", "s", F.explode(mask_sequence(F.size("s"))).alias("mask")).select(
         "log_id", "side", subset_by_mask(F.col("s"), F.col("mask")).alias("antecedents"))
     hits = subsets.join(by_antecedent, "antecedents").groupBy("log_id", "side").agg(
         F.collect_set("item").alias("named"))

@@ -62,9 +62,11 @@ def run_draft_sessions(spark: SparkSession, drafts: DataFrame, replies_source: s
     """
     states = f"{root}/states"
     replies_dir = f"{root}/replies"
+    # The rules are fixed for the whole stream: ranked once, reused by every batch.
+    ranked = Rec.ranked_rule_table(itemsets, n, min_lift, max_total=target)
     if not _exists(spark, f"{states}/batch=-1"):
         empty = spark.createDataFrame([], DRAFT_REPLIES)
-        initial, _ = Rec.replay(drafts, empty, itemsets, n, target, min_lift)
+        initial, _ = Rec.replay(drafts, empty, itemsets, n, target, min_lift, ranked)
         initial.write.mode("overwrite").parquet(f"{states}/batch=-1")
 
     def step(batch: DataFrame, epoch: int) -> None:
@@ -73,7 +75,7 @@ def run_draft_sessions(spark: SparkSession, drafts: DataFrame, replies_source: s
         touched = batch.select("session_id").distinct()
         replies = stored.join(touched, "session_id", "left_semi")
         sessions = drafts.join(touched, "session_id", "left_semi")
-        final, _ = Rec.replay(sessions, replies, itemsets, n, target, min_lift)
+        final, _ = Rec.replay(sessions, replies, itemsets, n, target, min_lift, ranked)
         final.write.mode("overwrite").parquet(f"{states}/batch={epoch}")
 
     query = (
