@@ -12,6 +12,7 @@ found by a partially aggregated ``min``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +26,18 @@ def _sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
     spark = df.sparkSession
     checkpoint_dir(spark)
     parts = shuffle_partitions(spark)
+    # Range partitioning first samples its whole input, then shuffles it: the
+    # input is persisted so it is computed once for both passes.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ordered = (
-        df.repartitionByRange(parts, *order)
+        source.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_ROW, F.monotonically_increasing_id())
     )
-    return ordered.checkpoint(eager=True)
+    out = ordered.checkpoint(eager=True)
+    source.unpersist()
+    return out
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
