@@ -24,6 +24,7 @@ from __future__ import annotations
 from fractions import Fraction
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,9 +87,13 @@ def frequent_itemsets(
 
     Returns ``(itemsets, N)``; itemsets has columns items, size, freq, support.
     """
-    sets = basket_sets(baskets, key_cols, items_col)
+    # The item sets feed a size pass, the item counts and the pruning join:
+    # persisted so an expensive upstream plan runs once.
+    sets = basket_sets(baskets, key_cols, items_col).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = sets.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("items")).alias("occurrences")).first()
     if n is None:
-        n = sets.count()
+        n = stats["n"]
+    occurrences = stats["occurrences"] or 0
     if n == 0:
         empty = sets.sparkSession.createDataFrame([], "items array<string>, size int, freq bigint, support double")
         return empty, 0
@@ -98,7 +103,6 @@ def frequent_itemsets(
     if max_length is None or max_length >= 2:
         if c > 1:
             # Items of count >= c number at most (total item occurrences) / c.
-            occurrences = sets.select(F.sum(F.size("items"))).first()[0] or 0
             bound = occurrences // c
             pruned = _prune(sets, key_cols, singles, bound)
         else:
