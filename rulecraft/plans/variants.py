@@ -115,7 +115,7 @@ def write_catalog(variants: DataFrame, path: str) -> None:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     lines = catalog_lines(variants)
     (lines.repartitionByRange(parts, "species", "variant_id").sortWithinPartitions("species", "variant_id")
-     .select("species", "line").write.mode("overwrite").partitionBy("species").text(path))
+     .select("species", "line").write.mode("errorifexists").partitionBy("species").text(path))
 
 
 def encode_team_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -51,7 +51,7 @@ def write_vocabulary(vocab: DataFrame, path: str) -> None:
     spark = vocab.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     (vocabulary_lines(vocab).repartitionByRange(parts, "tag_id").sortWithinPartitions("tag_id")
-     .select("line").write.mode("overwrite").text(path))
+     .select("line").write.mode("errorifexists").text(path))
 
 
 def read_vocabulary_text(spark, path: str) -> DataFrame:

@@ -4,9 +4,10 @@ Each job reads the logs as a stream, keeps the first copy of every log_id
 with a streaming ``dropDuplicates`` (state keyed by log_id in the state
 store, so a copy arriving days later is still recognised), and maintains a
 stateful aggregate.  No watermark drops rows: late logs count in their play
-day.  The complete aggregate is written per micro-batch with overwrite
-through ``foreachBatch``, which is idempotent when a batch is replayed after
-a restart; the checkpoint folder makes the query resume where it stopped.
+day.  The complete aggregate of each micro-batch is written through
+``foreachBatch`` as that batch of a ``CommitLog`` (a replayed batch is
+skipped once committed) and the result is the latest committed batch; the
+checkpoint folder makes the query resume where it stopped.
 For very large key spaces use the RocksDB state store provider.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rulecraft.functions.time import MICROS_PER_HOUR, delay_micros, is_late, utc_day
 from rulecraft.streaming.ingest import stream_logs
+from rulecraft.streaming.publish import CommitLog
 
 
 def _first_copies(logs: DataFrame) -> DataFrame:
@@ -74,8 +76,13 @@ def run_complete(spark: SparkSession, source: str, build: Callable[[DataFrame],
                  out: str, checkpoint: str) -> DataFrame:
     """Run ``build`` over the log stream in complete mode until the source is
     drained, keeping ``out`` equal to the current aggregate."""
+    log = CommitLog(spark, out)
+
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        attempt = log.begin(epoch)
+        if attempt is not None:
+            log.write(batch, "aggregate", epoch, attempt)
+            log.commit(epoch, attempt)
 
     query = (
         build(stream_logs(spark, source)).writeStream.outputMode("complete")
@@ -85,4 +92,5 @@ def run_complete(spark: SparkSession, source: str, build: Callable[[DataFrame],
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out)
+    latest = log.latest()
+    return log.read("aggregate", [latest]).drop("batch")

@@ -1,15 +1,15 @@
 """Durable, restartable ingestion of match logs into the basket table.
 
-``LogStore`` keeps four tables under one folder:
+``LogStore`` keeps three tables under one folder, committed batch by batch
+through a ``CommitLog`` (see ``publish``):
 
-* ``baskets/batch=<id>``: validated member baskets added by each batch;
-* ``quarantine/batch=<id>``: invalid logs (log_id, reason, member_count);
-* ``vocabulary/batch=<id>``: moves first seen in that batch, numbered after
-  every id already handed out (existing ids never change);
-* ``commits/batch=<id>``: a marker written last.
+* ``baskets``: validated member baskets added by each batch;
+* ``quarantine``: invalid logs (log_id, reason, member_count);
+* ``vocabulary``: moves first seen in that batch, numbered after every id
+  already handed out (existing ids never change).
 
-A batch writes its folders with overwrite and commits at the end, so
-re-running a batch after a stop replaces any partial output and a committed
+A batch writes a fresh attempt folder for each table and commits last, so a
+batch re-run after a stop leaves the partial attempt unread, and a committed
 batch is skipped: no row is lost or repeated.  A log already present in a
 committed batch (re-delivered, or re-read after a restart) is anti-joined
 away.  The same store backs the batch-by-batch job and the streaming job
@@ -21,93 +21,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulecraft.schemas import MATCH_LOGS
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+from rulecraft.schemas import MATCH_LOGS, MEMBER_BASKETS
+from rulecraft.streaming.publish import CommitLog
 
 
 class LogStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _path(self, table: str, batch: int | None = None) -> str:
-        base = f"{self.root}/{table}"
-        return base if batch is None else f"{base}/batch={batch}"
+        self.log = CommitLog(spark, root)
 
     def committed(self) -> list[int]:
-        if not _exists(self.spark, self._path("commits")):
-            return []
-        rows = self.spark.read.parquet(self._path("commits")).select("batch").distinct().collect()
-        return sorted(int(r[0]) for r in rows)
-
-    def _committed_table(self, table: str, committed: list[int]) -> DataFrame | None:
-        if not committed or not _exists(self.spark, self._path(table)):
-            return None
-        df = self.spark.read.parquet(self._path(table))
-        return df.where(F.col("batch").isin(committed))
+        return sorted(self.log.committed())
 
     def baskets(self) -> DataFrame:
-        committed = self.committed()
-        df = self._committed_table("baskets", committed)
+        df = self.log.read("baskets")
         if df is None:
-            from rulecraft.schemas import MEMBER_BASKETS
             return self.spark.createDataFrame([], MEMBER_BASKETS)
         return df.select("log_id", "side", "members")
 
     def quarantine(self) -> DataFrame | None:
-        return self._committed_table("quarantine", self.committed())
+        return self.log.read("quarantine")
 
     def vocabulary(self) -> DataFrame | None:
-        df = self._committed_table("vocabulary", self.committed())
+        df = self.log.read("vocabulary")
         return None if df is None else df.select("tag_id", "tag")
 
     def ingest(self, logs: DataFrame, batch: int) -> bool:
         """Add one batch of raw logs; returns False when it was already committed."""
         from rulecraft.plans.variants import compact
 
-        committed = self.committed()
-        if batch in committed:
+        attempt = self.log.begin(batch)
+        if attempt is None:
             return False
         baskets, quarantine = compact(logs)
-        seen = []
-        for table in ("baskets", "quarantine"):
-            t = self._committed_table(table, committed)
-            if t is not None:
-                seen.append(t.select("log_id"))
+        seen = [t.select("log_id") for t in (self.log.read("baskets"), self.log.read("quarantine")) if t is not None]
         if seen:
             known = seen[0]
-            for s in seen[1:]:
-                known = known.unionByName(s)
+            for t in seen[1:]:
+                known = known.unionByName(t)
             baskets = baskets.join(known.distinct(), "log_id", "left_anti")
             quarantine = quarantine.join(known.distinct(), "log_id", "left_anti")
-        baskets = baskets.select("log_id", "side", "members").persist()
-        baskets.write.mode("overwrite").parquet(self._path("baskets", batch))
-        quarantine.write.mode("overwrite").parquet(self._path("quarantine", batch))
-        self._extend_vocabulary(baskets, batch, committed)
-        self.spark.createDataFrame([(batch,)], "batch int").drop("batch").withColumn(
-            "at", F.current_timestamp()).write.mode("overwrite").parquet(self._path("commits", batch))
-        baskets.unpersist()
+        added = self.log.write(baskets.select("log_id", "side", "members"), "baskets", batch, attempt)
+        self.log.write(quarantine, "quarantine", batch, attempt)
+        self._extend_vocabulary(added, batch, attempt)
+        self.log.commit(batch, attempt)
         return True
 
-    def _extend_vocabulary(self, baskets: DataFrame, batch: int, committed: list[int]) -> None:
+    def _extend_vocabulary(self, baskets: DataFrame, batch: int, attempt: str) -> None:
         from rulecraft.operators.ranking import global_position
 
         moves = baskets.select(F.explode(F.flatten(F.col("members.moves"))).alias("tag")).where(
             F.col("tag").isNotNull()).distinct()
-        existing = self._committed_table("vocabulary", committed)
+        existing = self.vocabulary()
         start = 0
         if existing is not None:
             moves = moves.join(existing.select("tag"), "tag", "left_anti")
             start = (existing.agg(F.max("tag_id")).first()[0] or -1) + 1
         numbered = global_position(moves, [F.col("tag").asc()], "pos").select(
             (F.col("pos") - 1 + F.lit(start)).cast("bigint").alias("tag_id"), "tag")
-        numbered.write.mode("overwrite").parquet(self._path("vocabulary", batch))
+        self.log.write(numbered, "vocabulary", batch, attempt)
 
 
 def stream_table(spark: SparkSession, schema, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -19,7 +19,8 @@ from rulecraft.session import work_dir
 from rulecraft.sources.tables import table_path
 from rulecraft.streaming import aggregates as A
 from rulecraft.streaming.counts import ItemsetCountStore
-from rulecraft.streaming.ingest import _exists, run_stream_ingest, stream_logs, stream_table
+from rulecraft.streaming.ingest import run_stream_ingest, stream_logs, stream_table
+from rulecraft.streaming.publish import CommitLog
 
 LIVE_SUPPORT = 0.001
 
@@ -55,28 +56,36 @@ def run_draft_sessions(spark: SparkSession, drafts: DataFrame, replies_source: s
                        root: str, target: int = 6, min_lift: float | None = None) -> DataFrame:
     """Advance draft sessions as replies arrive; returns the latest state per session.
 
-    Each micro-batch stores its replies (overwrite by batch id, so a replayed
-    batch is idempotent), then replays only the sessions it touched over all
-    their stored replies, and stores their new state under the batch id.  The
-    final state of a session is its state of the latest batch.
+    Each micro-batch is one batch of a ``CommitLog``: it stores its replies,
+    replays only the sessions it touched over all their stored replies, and
+    stores their new state; the batch's commit marker makes both visible.  A
+    batch replayed after a restart is skipped once committed.  The initial
+    state of every session (no replies yet) is batch -1.  The final state of
+    a session is its state of the latest batch that touched it.
     """
-    states = f"{root}/states"
-    replies_dir = f"{root}/replies"
+    log = CommitLog(spark, root)
     # The rules are fixed for the whole stream: ranked once, reused by every batch.
     ranked = Rec.ranked_rule_table(itemsets, n, min_lift, max_total=target)
-    if not _exists(spark, f"{states}/batch=-1"):
+    attempt = log.begin(-1)
+    if attempt is not None:
         empty = spark.createDataFrame([], DRAFT_REPLIES)
         initial, _ = Rec.replay(drafts, empty, itemsets, n, target, min_lift, ranked)
-        initial.write.mode("overwrite").parquet(f"{states}/batch=-1")
+        log.write(initial, "states", -1, attempt)
+        log.commit(-1, attempt)
 
     def step(batch: DataFrame, epoch: int) -> None:
-        batch.dropDuplicates(["session_id", "seq"]).write.mode("overwrite").parquet(f"{replies_dir}/batch={epoch}")
-        stored = spark.read.parquet(replies_dir).where(F.col("batch") <= epoch).drop("batch")
-        touched = batch.select("session_id").distinct()
-        replies = stored.join(touched, "session_id", "left_semi")
+        attempt = log.begin(epoch)
+        if attempt is None:
+            return
+        current = log.write(batch.dropDuplicates(["session_id", "seq"]), "replies", epoch, attempt)
+        stored = log.read("replies")
+        every = current if stored is None else stored.drop("batch").unionByName(current)
+        touched = current.select("session_id").distinct()
+        replies = every.join(touched, "session_id", "left_semi")
         sessions = drafts.join(touched, "session_id", "left_semi")
         final, _ = Rec.replay(sessions, replies, itemsets, n, target, min_lift, ranked)
-        final.write.mode("overwrite").parquet(f"{states}/batch={epoch}")
+        log.write(final, "states", epoch, attempt)
+        log.commit(epoch, attempt)
 
     query = (
         stream_table(spark, DRAFT_REPLIES, replies_source).writeStream
@@ -84,7 +93,7 @@ def run_draft_sessions(spark: SparkSession, drafts: DataFrame, replies_source: s
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    all_states = spark.read.parquet(states)
+    all_states = log.read("states")
     latest = all_states.groupBy("session_id").agg(F.max("batch").alias("batch"))
     return all_states.join(latest, ["session_id", "batch"]).select("session_id", "items", "status", "accepted")
 
@@ -119,7 +128,12 @@ def run_live_suggestions(spark: SparkSession, logs_source: str, requests_source:
     )
     logs_query.awaitTermination()
 
+    served = CommitLog(spark, f"{root}/served")
+
     def serve(batch: DataFrame, epoch: int) -> None:
+        attempt = served.begin(epoch)
+        if attempt is None:
+            return
         rules = store.rules()
         drafts = Rec.drafts_from_picks(batch).where(F.col("size") > 0).withColumn(
             "antecedents", Rec.draft_key(F.col("items")))
@@ -131,15 +145,16 @@ def run_live_suggestions(spark: SparkSession, logs_source: str, requests_source:
             best = R.best_rule(wanted, ["consequents", "confidence", "lift"])
             out = drafts.join(best, "antecedents", "left").select("session_id", "consequents", "confidence", "lift")
         version = store.version()
-        out.withColumn("rules_version", F.lit(-1 if version is None else version)).write.mode(
-            "overwrite").parquet(f"{root}/suggestions/batch={epoch}")
+        served.write(out.withColumn("rules_version", F.lit(-1 if version is None else version)),
+                     "suggestions", epoch, attempt)
+        served.commit(epoch, attempt)
 
     requests_query = (
         stream_table(spark, DRAFT_REQUESTS, requests_source).writeStream.foreachBatch(serve)
         .option("checkpointLocation", f"{root}/requests-checkpoint").trigger(availableNow=True).start()
     )
     requests_query.awaitTermination()
-    return spark.read.parquet(f"{root}/suggestions").drop("batch")
+    return served.read("suggestions").drop("batch")
 
 
 def stream_live_suggestions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,8 +1,17 @@
-"""Versioned tables with an atomically replaced ``_CURRENT`` pointer.
+"""Append-only batch tables: every attempt writes its own folder, a commit
+marker names the attempt that counts.
 
-A new version is written to its own folder; only then is the pointer file
-rewritten through a temporary file and an overwriting rename, so readers see
-either the old version or the new one, never a half-written table.
+Nothing is overwritten or deleted.  A batch that is run again after a stop
+writes a fresh attempt folder next to any partial one; the commit marker,
+written last and never replaced, decides which attempt readers see, and a
+batch that already has a marker is not run again.  Readers therefore see
+either the state before a batch or the state after it, never a partial
+batch, and a restart neither loses nor repeats rows.
+
+Layout under ``root``::
+
+    <table>/batch=<n>/attempt=<id>/part-*.parquet
+    _commits/batch=<n>/part-*.parquet          (one row: the attempt id)
 """
 
 from __future__ import annotations
@@ -10,69 +19,68 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    jvm, p, fs = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex[:8]}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    rename_opt = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
-    opts = spark.sparkContext._gateway.new_array(rename_opt, 1)
-    opts[0] = rename_opt.OVERWRITE
-    ctx.rename(tmp, p, opts)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    jvm, p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
-
-
-def publish(df: DataFrame, base: str, version: str) -> DataFrame:
-    """Write ``df`` as version ``version`` of the table at ``base`` and make it current."""
-    spark = df.sparkSession
-    path = f"{base.rstrip('/')}/v={version}"
-    df.write.mode("overwrite").parquet(path)
-    _write_text(spark, f"{base.rstrip('/')}/_CURRENT", version)
-    return spark.read.parquet(path)
-
-
-def current_version(spark: SparkSession, base: str) -> str | None:
-    return _read_text(spark, f"{base.rstrip('/')}/_CURRENT")
-
-
-def read_current(spark: SparkSession, base: str) -> DataFrame | None:
-    version = current_version(spark, base)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{base.rstrip('/')}/v={version}")
-
-
-def write_version(df: DataFrame, base: str, version: str) -> DataFrame:
-    """Write ``df`` as version ``version`` without making it current."""
-    path = f"{base.rstrip('/')}/v={version}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def set_current(spark: SparkSession, base: str, version: str) -> None:
-    """Atomically make ``version`` the current version of everything under ``base``."""
-    _write_text(spark, f"{base.rstrip('/')}/_CURRENT", version)
-
-
-def read_version(spark: SparkSession, base: str, version: str) -> DataFrame:
-    return spark.read.parquet(f"{base.rstrip('/')}/v={version}")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+class CommitLog:
+    """Batches of tables under ``root``, committed one batch at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self) -> dict[int, str]:
+        """Committed batch -> its attempt id (one small row per batch)."""
+        marks = f"{self.root}/_commits"
+        if not path_exists(self.spark, marks):
+            return {}
+        rows = self.spark.read.parquet(marks).select("batch", "attempt").collect()
+        return {int(r["batch"]): r["attempt"] for r in rows}
+
+    def latest(self) -> int | None:
+        done = self.committed()
+        return max(done) if done else None
+
+    def begin(self, batch: int) -> str | None:
+        """A new attempt id for ``batch``, or None when the batch is committed."""
+        if batch in self.committed():
+            return None
+        # A letter first keeps the partition value a string.
+        return "a" + uuid.uuid4().hex
+
+    def path(self, table: str, batch: int, attempt: str) -> str:
+        return f"{self.root}/{table}/batch={batch}/attempt={attempt}"
+
+    def write(self, df: DataFrame, table: str, batch: int, attempt: str) -> DataFrame:
+        """Write one attempt's part of ``table``; the folder is always new."""
+        path = self.path(table, batch, attempt)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def commit(self, batch: int, attempt: str) -> None:
+        """Make ``attempt`` the batch's result; written once, never replaced."""
+        self.spark.createDataFrame([(attempt,)], "attempt string").write.mode("errorifexists").parquet(
+            f"{self.root}/_commits/batch={batch}")
+
+    def read(self, table: str, batches: list[int] | None = None) -> DataFrame | None:
+        """The committed attempts of ``table`` (all batches, or ``batches``),
+        with its ``batch`` column; None when nothing is committed."""
+        done = self.committed()
+        if batches is not None:
+            done = {b: a for b, a in done.items() if b in batches}
+        base = f"{self.root}/{table}"
+        if not done or not path_exists(self.spark, base):
+            return None
+        df = self.spark.read.parquet(base)
+        keep = None
+        for b, a in done.items():
+            cond = (F.col("batch") == b) & (F.col("attempt") == a)
+            keep = cond if keep is None else keep | cond
+        return df.where(keep).drop("attempt")
