@@ -64,11 +64,6 @@ def rules_for_keys(itemsets: DataFrame, n: int, keys: DataFrame, min_lift: float
     return rules
 
 
-def ranked_rules_for_keys(itemsets: DataFrame, n: int, keys: DataFrame, min_lift: float | None = None,
-                          max_total: int | None = None) -> DataFrame:
-    return R.rank_rules(rules_for_keys(itemsets, n, keys, min_lift, max_total))
-
-
 def best_rule_table(itemsets: DataFrame, n: int, min_lift: float | None = None) -> DataFrame:
     """(antecedents, consequents) of the first-ranked rule of every antecedent,
     checkpointed.  ``best_rule`` is a partially aggregated ``min``, so a very

@@ -94,15 +94,22 @@ def player_top_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches per format and UTC play day, late arrivals and distinct players."""
+    """Matches per format and UTC play day, late arrivals and distinct players.
+
+    One aggregation: each log contributes one row per player, and only the
+    p1 row counts the log and its lateness.
+    """
     logs = L.distinct_logs(_logs(spark, data_dir), "format", "p1", "p2", "played_at", "ingested_at")
-    logs = logs.select("format", utc_day(F.col("played_at")).alias("day"), "p1", "p2",
-                       is_late(F.col("ingested_at"), F.col("played_at")).alias("late"))
-    volume = logs.groupBy("format", "day").agg(
-        F.count(F.lit(1)).alias("logs"), F.sum(F.col("late").cast("bigint")).alias("late"))
-    players = logs.select("format", "day", F.explode(F.array("p1", "p2")).alias("player")).groupBy(
-        "format", "day").agg(F.countDistinct("player").alias("players"))
-    return volume.join(players, ["format", "day"]).select("format", "day", "logs", "late", "players")
+    rows = logs.select(
+        "format", utc_day(F.col("played_at")).alias("day"),
+        is_late(F.col("ingested_at"), F.col("played_at")).alias("late"),
+        F.explode(F.array(F.struct(F.col("p1").alias("player"), F.lit(True).alias("counts")),
+                          F.struct(F.col("p2").alias("player"), F.lit(False).alias("counts")))).alias("e"))
+    return rows.groupBy("format", "day").agg(
+        F.sum(F.col("e.counts").cast("bigint")).alias("logs"),
+        F.sum((F.col("e.counts") & F.col("late")).cast("bigint")).alias("late"),
+        F.countDistinct("e.player").alias("players"),
+    )
 
 
 def _species_team_counts(teams: DataFrame, group: list[str]) -> DataFrame:
