@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulecraft.llm import quality, sharding, token_counts
+from rulecraft.llm import packing, quality, sharding, token_counts, token_files
+from rulecraft.session import work_dir
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +45,18 @@ def permuted_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids as packed shards, read them back and digest each document's."""
+    path = work_dir(spark, "token-shards")
+    token_files.write_token_shards(_documents(spark, data_dir), _tokenizer("word_bpe_49k.json"), path)
+    return token_files.read_token_shards(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents, in order, into training sequences of 2048 tokens; one row per piece."""
+    pieces = packing.pack(_documents(spark, data_dir), _tokenizer("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
