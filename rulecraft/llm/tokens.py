@@ -49,6 +49,7 @@ class WordTokenizer:
         self.starts = np.array([0], np.int64)
         self.sizes = np.array([1], np.int64)
         self.closes = np.array([True])
+        self.letters, self.marks = WordCache(self._letters), WordCache(self._whole)
 
     def _whole(self, word: str) -> list[int]:
         return self.library.encode(word, add_special_tokens=False).ids
@@ -64,7 +65,6 @@ class WordTokenizer:
         first = len(self.numbers)
         fresh = list(dict.fromkeys(w for w in words if w not in self.numbers))
         self.numbers.update(zip(fresh, range(first, first + len(fresh))))
-        letters, marks = WordCache(self._letters), WordCache(self._whole)
         ids: list[int] = []
         sizes = np.empty(len(fresh), np.int64)
         for k, data in enumerate(fresh):
@@ -73,9 +73,9 @@ class WordTokenizer:
             low = core.lower()
             before = len(ids)
             if self.by_letters and low.isalpha() and max(low) < LATIN_END:
-                ids += letters[low]
+                ids += self.letters[low]
                 if len(core) < len(word):
-                    ids += marks[word[len(core) :]]
+                    ids += self.marks[word[len(core) :]]
             else:
                 ids += self._whole(word)
             sizes[k] = len(ids) - before
