@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulecraft.llm import packing, quality, sharding, token_counts, token_files
+from rulecraft.llm import labelled, near_duplicates, packing, quality, sharding, token_counts, token_files, toxicity
 from rulecraft.session import work_dir
 
 
@@ -28,6 +28,23 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def labelled_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model fitted to four fifths of the toxicity labels."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    texts, toxic = labelled.sample(docs, _labels(spark, data_dir).where(~held_out), "toxic", [1, 0], per_class=2000)
+    scores = toxicity.score_documents(docs, toxicity.fit(texts, toxic))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 85 % of their three-word shingles."""
+    groups = near_duplicates.group_documents(_documents(spark, data_dir), width=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its words, its repetition and its compression ratios."""
     return quality.judge_documents(_documents(spark, data_dir))

@@ -23,8 +23,8 @@ def in_order(docs: DataFrame, partition_bytes: int = 8 << 20) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, min(shuffle_partitions(docs.sparkSession), total // partition_bytes))
-    order = [F.col("doc_id").asc_nulls_first(), F.col("text").asc()]
-    return rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    by_id = F.col("doc_id").asc_nulls_first()
+    return rows.repartitionByRange(parts, by_id).sortWithinPartitions(by_id, "text")
 
 
 def strips(batches: Iterator[pa.RecordBatch], strip_bytes: int = STRIP_BYTES) -> Iterator[tuple[list, list[bytes]]]:
