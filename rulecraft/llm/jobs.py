@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulecraft.llm import labelled, near_duplicates, packing, quality, sharding, token_counts, token_files, toxicity
+from rulecraft.llm import fingerprints, labelled, near_duplicates, packing, quality, sharding, token_counts, token_files, toxicity
 from rulecraft.session import work_dir
 
 
@@ -77,3 +77,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited version of it, and tell how alike they are."""
+    return fingerprints.fingerprint_edits(_documents(spark, data_dir))
