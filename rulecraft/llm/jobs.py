@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulecraft.llm import fingerprints, labelled, near_duplicates, packing, quality, sharding, token_counts, token_files, toxicity
+from rulecraft.llm import fingerprints, labelled, language_model, near_duplicates, packing, quality, sharding, token_counts, token_files, toxicity
 from rulecraft.session import work_dir
 
 
@@ -82,3 +82,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document and an edited version of it, and tell how alike they are."""
     return fingerprints.fingerprint_edits(_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a byte model that learns from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = language_model.score_texts(_documents(spark, data_dir), learn=~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes"
+    )
