@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulecraft.llm import fingerprints, labelled, language_model, near_duplicates, packing, quality, sharding, token_counts, token_files, toxicity
+from rulecraft.llm import fingerprints, labelled, language_model, mixing, near_duplicates, packing, quality, sharding, token_counts, token_files, toxicity
 from rulecraft.session import work_dir
 
 
@@ -91,3 +91,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes"
     )
+
+
+DOMAINS = ["good", "poor", "toxic"]
+
+
+def label_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled documents' domains: toxic, or else good or poor by their quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    return _labels(spark, data_dir).select("doc_id", domain.alias("domain"))
+
+
+def domain_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> mixing.Mixture:
+    """A classifier of ``docs`` by domain, fitted to at most 1000 labelled documents of each."""
+    labels = label_domains(spark, data_dir)
+    texts, domains = labelled.sample(docs, labels, "domain", DOMAINS, per_class=1000)
+    known = {row["domain"]: row["count"] for row in labels.groupBy("domain").count().collect()}
+    return mixing.Mixture(DOMAINS, mixing.fit_classifier(texts, domains, DOMAINS)).with_shares(
+        [domains.count(name) for name in DOMAINS], [known.get(name, 0) for name in DOMAINS]
+    )
+
+
+def mixed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates at which to use each document for 90 % good, 8 % poor and 2 % toxic tokens."""
+    docs = _documents(spark, data_dir)
+    mixture = mixing.fit_rates(docs, domain_classifier(spark, docs, data_dir), {"good": 0.90, "poor": 0.08, "toxic": 0.02})
+    rated = docs.select("doc_id", mixing.rates(F.col("text"), mixture).alias("r"))
+    return rated.select(
+        "doc_id", "r.tokens", *(F.col("r.domains")[k].alias(f"p_{name}") for k, name in enumerate(DOMAINS)), "r.rate",
+        mixing.copies(F.col("r.rate"), F.col("doc_id")).alias("copies"),
+    )
