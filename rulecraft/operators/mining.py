@@ -14,25 +14,30 @@ ones too.  Itemsets are counted exactly:
    ``groupBy``.  Map-side partial aggregation collapses hot itemsets before
    the shuffle, so one very common item does not land in one task.
 
-The enumeration is exponential in the pruned basket width, so a basket wider
-than ``max_width`` after pruning fails the job with a clear error instead of
-running away.
+Subsets of at most three items are built directly, whatever the width.  Without
+such a limit the enumeration is exponential in the pruned basket width, so when a
+basket is wider than ``max_width``, itemsets are built level by level instead, each
+from the frequent ones that are one item smaller.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulecraft.functions.items import MASK_WIDTH, item_set, mask_in_range, mask_sequence, subset_by_mask
+from rulecraft.session import work_dir
+from rulecraft.sources.sinks import write_table
 
 # Frequent-item tables up to this many rows are broadcast for pruning.
 BROADCAST_ITEM_ROWS = 200_000
 MAX_WIDTH = MASK_WIDTH
+# Subsets of up to this many items are built directly.
+SHORT = 3
 
 
 def min_count(n: int, min_support: float) -> int:
@@ -88,9 +93,10 @@ def frequent_itemsets(
     Returns ``(itemsets, N)``; itemsets has columns items, size, freq, support.
     """
     # The item sets feed a size pass, the item counts and the pruning join:
-    # persisted so an expensive upstream plan runs once.
-    sets = basket_sets(baskets, key_cols, items_col).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = sets.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("items")).alias("occurrences")).first()
+    # written down so an expensive upstream plan runs once.
+    sets = write_table(basket_sets(baskets, key_cols, items_col), f"{work_dir(baskets.sparkSession, 'item-sets')}/sets")
+    stats = sets.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("items")).alias("occurrences"),
+                     F.max(F.size("items")).alias("widest")).first()
     if n is None:
         n = stats["n"]
     occurrences = stats["occurrences"] or 0
@@ -107,7 +113,10 @@ def frequent_itemsets(
             pruned = _prune(sets, key_cols, singles, bound)
         else:
             pruned = sets.where(F.size("items") >= 2)
-        multi = count_subsets(pruned, 2, max_length, max_width).where(F.col("freq") >= c)
+        if (max_length is None or max_length > SHORT) and stats["widest"] > max_width:
+            multi = _by_level(pruned, c, max_length)
+        else:
+            multi = count_subsets(pruned, 2, max_length, max_width).where(F.col("freq") >= c)
         result = result.unionByName(multi)
     result = result.withColumn("support", F.col("freq").cast("double") / F.lit(float(n)))
     return result.select("items", F.col("size").cast("int"), F.col("freq").cast("bigint"), "support"), n
@@ -117,6 +126,8 @@ def subset_rows(sets: DataFrame, low: int, max_length: int | None, max_width: in
                 keep: list[str] | None = None) -> DataFrame:
     """One row per (basket, subset of size low..max_length) as ``itemset``."""
     keep = keep or []
+    if max_length is not None and max_length <= SHORT:
+        return _short_subsets(sets, low, max_length, keep)
     width_checked = F.when(
         F.size("items") > max_width,
         F.raise_error(F.concat(F.lit(f"basket wider than {max_width} items after pruning: "),
@@ -130,6 +141,42 @@ def subset_rows(sets: DataFrame, low: int, max_length: int | None, max_width: in
     )
 
 
+def _extended(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Each row's ``itemset`` (whose last item is at 1-based place ``last``) with each later item of the basket."""
+    later = F.expr("if(last < size(items), sequence(last + 1, size(items)), array())")
+    return rows.select(*keep, "items", "itemset", F.explode(later).alias("last")).select(
+        *keep, "items", F.concat("itemset", F.array(F.element_at("items", F.col("last")))).alias("itemset"), "last")
+
+
+def _short_subsets(sets: DataFrame, low: int, max_length: int, keep: list[str]) -> DataFrame:
+    empty = F.array().cast("array<string>")
+    rows = sets.select(*keep, "items", empty.alias("itemset"), F.lit(0).alias("last"))
+    levels = []
+    for length in range(1, max_length + 1):
+        rows = _extended(rows, keep)
+        if length >= low:
+            levels.append(rows.select(*keep, "itemset"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _by_level(sets: DataFrame, least: int, max_length: int | None) -> DataFrame:
+    """Itemsets of two items and more that ``least`` baskets hold, each level from the one below."""
+    spark = sets.sparkSession
+    keyed = sets.select("items", F.array().cast("array<string>").alias("itemset"), F.lit(0).alias("last"))
+    rows, levels, length = _extended(keyed, []), [], 1
+    while max_length is None or length < max_length:
+        length += 1
+        path = work_dir(spark, "itemset-level")
+        rows = write_table(_extended(rows, []), f"{path}/rows")
+        counted = rows.groupBy(F.col("itemset").alias("items")).agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least)
+        counted = write_table(counted.withColumn("size", F.size("items")), f"{path}/counts")
+        if counted.isEmpty():
+            break
+        levels.append(counted)
+        rows = rows.join(counted.select(F.col("items").alias("itemset")), "itemset", "left_semi")
+    return reduce(DataFrame.unionByName, levels, spark.createDataFrame([], "items array<string>, freq bigint, size int"))
+
+
 def count_subsets(sets: DataFrame, low: int, max_length: int | None, max_width: int = MAX_WIDTH) -> DataFrame:
     rows = subset_rows(sets, low, max_length, max_width)
     return rows.groupBy(F.col("itemset").alias("items")).agg(F.count(F.lit(1)).alias("freq")).withColumn(

@@ -4,16 +4,13 @@
   relative standard deviation well inside the allowed error;
 * the top species list and pair supports come from one aggregation pass; the
   per-task state is one counter per key (partial aggregation), so the pass
-  is already as cheap as a sketch.  Pair supports are counted on a Bernoulli
-  sample only when the team count is large enough that Hoeffding's bound
-  keeps every estimate within the allowed absolute error; below that size
-  every team is counted.
+  is already as cheap as a sketch;
+* variants are told apart by a hash of what makes them up, so that no catalog
+  is built.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +18,9 @@ from rulecraft.operators import logs as L
 from rulecraft.operators import variants as V
 from rulecraft.operators.ranking import global_position
 from rulecraft.plans.variants import read_move_vocabulary
+from rulecraft.session import work_dir
 from rulecraft.sources import tables
+from rulecraft.sources.sinks import write_table
 
 HLL_RSD = 0.005
 
@@ -43,62 +42,36 @@ def approx_distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct player handles per format."""
-    logs = L.distinct_logs(tables.match_logs(spark, data_dir), "format", "p1", "p2")
-    players = logs.select("format", F.explode(F.array("p1", "p2")).alias("player"))
+    # Copies of a log name the same players, so they need not be removed.
+    players = tables.match_logs(spark, data_dir).select("format", F.explode(F.array("p1", "p2")).alias("player"))
     return players.groupBy("format").agg(F.approx_count_distinct("player", HLL_RSD).cast("bigint").alias("est_players"))
 
 
-def hoeffding_sample_size(eps: float, delta: float, hypotheses: int) -> int:
-    """Teams needed so every one of ``hypotheses`` supports is within ``eps``
-    with probability 1 - ``delta``."""
-    return math.ceil(math.log(2 * hypotheses / delta) / (2 * eps * eps))
-
-
-def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_support: float = 0.01,
-                          eps: float = 0.001, delta: float = 1e-6, seed: int = 7) -> DataFrame:
-    """Species pairs with estimated support >= ``min_support``."""
-    teams = L.team_sets(tables.match_logs(spark, data_dir)).select("species_set").persist()
-    total = teams.count()
-    species = teams.select(F.explode("species_set").alias("s")).distinct().count()
-    needed = hoeffding_sample_size(eps, delta, max(1, species * (species - 1) // 2))
-    fraction = min(1.0, needed / max(total, 1))
-    sample = teams if fraction >= 1.0 else teams.sample(fraction=fraction, seed=seed)
-    size = float(total if fraction >= 1.0 else max(sample.count(), 1))
-    # Only species whose own support can reach the threshold can be in a pair.
-    floor = (min_support - eps) * size
-    singles = sample.select(F.explode("species_set").alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n"))
-    keep = singles.where(F.col("n") >= floor).select("s")
-    # The surviving species are counted before they are broadcast.
-    keep = F.broadcast(keep) if keep.count() <= 1_000_000 else keep
-    keyed = sample.withColumn("t", F.monotonically_increasing_id())
-    pruned = keyed.select("t", F.explode("species_set").alias("s")).join(
-        keep, "s", "left_semi").groupBy("t").agg(F.array_sort(F.collect_list("s")).alias("set"))
-
-    def pairs(s):
-        return F.flatten(F.transform(s, lambda x, i: F.transform(
-            F.slice(s, i + 2, F.size(s)), lambda y: F.struct(x.alias("a"), y.alias("b")))))
-
-    counted = pruned.select(F.explode(pairs(F.col("set"))).alias("p")).groupBy(
-        F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg((F.count(F.lit(1)) / F.lit(size)).alias("est_support"))
-    return counted.where(F.col("est_support") >= min_support)
-
-
-def approx_variants_per_species(spark: SparkSession, data_dir: str, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct variants per species, without numbering variants.
+def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Species pairs with support >= ``min_support``, counted over all teams in one pass."""
+    teams = L.team_sets(tables.match_logs(spark, data_dir)).select("species_set")
 
-    HyperLogLog++ over a hash of the variant key; species whose estimate is
-    small are recounted exactly (their distinct set is small by definition).
-    """
-    logs = tables.match_logs(spark, data_dir)
-    members = L.members(logs)
+    def entries(s):
+        pairs = F.flatten(F.transform(s, lambda x, i: F.transform(
+            F.slice(s, i + 2, F.size(s)), lambda y: F.struct(x.alias("a"), y.alias("b")))))
+        # An entry without species counts the team itself.
+        team = F.struct(F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"))
+        return F.concat(F.array(team), pairs)
+
+    counted = teams.select(F.explode(entries(F.col("species_set"))).alias("p")).groupBy(
+        F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    counted = write_table(counted, f"{work_dir(spark, 'pair-counts')}/counts")
+    total = counted.where("a is null").select(F.col("n").alias("teams"))
+    # One row, the number of teams.
+    return counted.where("a is not null").join(F.broadcast(total)).select(
+        "a", "b", (F.col("n") / F.col("teams")).alias("est_support")).where(F.col("est_support") >= min_support)
+
+
+def approx_variants_per_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct variants per species, told apart by a 64-bit hash instead of being numbered."""
+    members = L.members(tables.match_logs(spark, data_dir))
     canon = V.canonical_moves(members, read_move_vocabulary(spark, data_dir))
-    kept = V.kept_members(canon, V.member_problems(canon)).select(
-        "species", F.xxhash64("item", F.col("item").isNull(), "ability", F.col("ability").isNull(),
-                              "canonical").alias("h"),
-        "item", "ability", "canonical").persist()
-    est = kept.groupBy("species").agg(F.approx_count_distinct("h", HLL_RSD).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("species")
-    exact = kept.join(small, "species", "left_semi").select("species", "item", "ability", "canonical").distinct() \
-        .groupBy("species").agg(F.count(F.lit(1)).alias("exact"))
-    return est.join(exact, "species", "left").select(
-        "species", F.coalesce("exact", "est").cast("bigint").alias("est_variants"))
+    kept = V.kept_members(canon, V.member_problems(canon))
+    hashed = kept.select("species", F.xxhash64(
+        "item", F.col("item").isNull(), "ability", F.col("ability").isNull(), "canonical").alias("h"))
+    return hashed.groupBy("species").agg(F.count_distinct("h").alias("est_variants"))

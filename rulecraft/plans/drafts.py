@@ -114,9 +114,9 @@ def rules_containing_species(spark: SparkSession, data_dir: str, max_draft: int
 
 
 def tool_itemsets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Paste itemsets at the original tool's support, cached for iterative use."""
+    """Paste itemsets at the original tool's support, written down for iterative use."""
     itemsets, n = PP.paste_itemsets(spark, data_dir, PP.TOOL_MIN_SUPPORT)
-    return itemsets.persist(), n
+    return write_table(itemsets, f"{work_dir(spark, 'tool-itemsets')}/itemsets"), n
 
 
 def greedy_team_draft(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,7 +127,6 @@ def greedy_team_draft(spark: SparkSession, data_dir: str, out_dir: str | None =
     done = Rec.greedy_complete(drafts, ["session_id"], itemsets, n, TARGET, PP.TOOL_MIN_LIFT)
     out = out_dir or work_dir(spark, "greedy-drafts")
     table = write_table(done.select("session_id", "items", "status"), f"{out}/drafts")
-    itemsets.unpersist()
     return table
 
 

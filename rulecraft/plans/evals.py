@@ -14,7 +14,9 @@ from rulecraft.operators import recommend as Rec
 from rulecraft.operators import rules as R
 from rulecraft.plans import pastes as PP
 from rulecraft.plans import variants as PV
+from rulecraft.session import work_dir
 from rulecraft.sources import tables
+from rulecraft.sources.sinks import write_table
 
 TIME_SPLIT = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
@@ -67,7 +69,8 @@ def time_split_rule_eval(spark: SparkSession, data_dir: str, cut: dt.datetime =
     base = L.distinct_logs(logs, "played_at", "p1", "p2", F.col("p1team.species").alias("p1team"),
                            F.col("p2team.species").alias("p2team"))
     teams = L.sides(base, keep=("played_at",)).select(
-        "log_id", "side", "played_at", F.filter("team", lambda x: x.isNotNull()).alias("items")).persist()
+        "log_id", "side", "played_at", F.filter("team", lambda x: x.isNotNull()).alias("items"))
+    teams = write_table(teams, f"{work_dir(spark, 'teams')}/teams")
     train = teams.where(F.col("played_at") < F.lit(cut))
     itemsets, n = mining.frequent_itemsets(train, min_support, ["log_id", "side"])
     tests = _full_teams(teams.where(F.col("played_at") >= F.lit(cut)))
@@ -83,14 +86,16 @@ def time_split_rule_eval(spark: SparkSession, data_dir: str, cut: dt.datetime =
         F.count(F.lit(1)).alias("tested"),
         F.sum(F.col("answered").cast("bigint")).alias("answered"),
         F.sum(F.col("hit").cast("bigint")).alias("hits"))
-    return agg.select(F.col("k").cast("int").alias("k"), "tested", "answered", "hits",
+    every = spark.range(1, max_k + 1).select(F.col("id").cast("int").alias("k"))
+    agg = every.join(agg, "k", "left").fillna(0, ["tested", "answered", "hits"])
+    return agg.select("k", "tested", "answered", "hits",
                       F.when(F.col("answered") > 0, F.col("hits") / F.col("answered")).alias("hit_rate"))
 
 
 def variant_suggestion_eval(spark: SparkSession, data_dir: str, min_support: float = 0.001) -> DataFrame:
     """Do variant-level rules name a set the player actually brought, more often
     than the pick's overall frequency would suggest?"""
-    baskets = PV.team_encoding(spark, data_dir).baskets.persist()
+    baskets = write_table(PV.team_encoding(spark, data_dir).baskets, f"{work_dir(spark, 'variant-baskets')}/baskets")
     itemsets, n = mining.frequent_itemsets(baskets, min_support, ["log_id", "side"])
     tests = _full_teams(baskets).select(
         "log_id", "side", F.array(F.col("items")[0]).alias("antecedents"), F.slice("items", 2, 5).alias("rest"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rulecraft.operators import mining, rules as R
 from rulecraft.session import work_dir
 from rulecraft.sources import tables
-from rulecraft.sources.sinks import write_table
+from rulecraft.streaming.publish import CommitLog
 
 SHEET_KEY = ["sheet_id", "slot"]
 
@@ -39,9 +39,16 @@ def upsert_current(current: DataFrame | None, entries: DataFrame) -> DataFrame:
 
 
 def latest_sheet_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each sheet slot's latest submission; upserted into a current-sheet table."""
-    out = out_dir or work_dir(spark, "current-sheets")
-    current = write_table(upsert_current(None, tables.sheet_entries(spark, data_dir)), f"{out}/current")
+    """Each sheet slot's latest submission, merged into the current-sheet table below ``out_dir``.
+
+    Each delivery adds a version of the table; entries already merged must not be delivered again."""
+    log = CommitLog(spark, out_dir or work_dir(spark, "current-sheets"))
+    last = log.latest()
+    version = 0 if last is None else last + 1
+    before = None if last is None else log.read("current", [last])
+    attempt = log.begin(version)
+    current = log.write(upsert_current(before, tables.sheet_entries(spark, data_dir)), "current", version, attempt)
+    log.commit(version, attempt)
     return current.select(*SHEET_KEY, "entry_id", "species", "item", "versions")
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,8 +86,8 @@ def encode(logs: DataFrame, vocab: DataFrame) -> Encoding:
     """Validate ``logs`` against ``vocab`` and encode kept members as variants."""
     members = L.members(logs, keep=("file_name",))
     # Problems, kept members, variants and tokens all derive from the
-    # canonical members: persisted so the vocabulary join runs once.
-    canon = V.canonical_moves(members, vocab).persist(StorageLevel.MEMORY_AND_DISK)
+    # canonical members: written down so the vocabulary join runs once.
+    canon = write_table(V.canonical_moves(members, vocab), f"{work_dir(logs.sparkSession, 'members')}/canonical")
     problems = V.member_problems(canon)
     kept = V.kept_members(canon, problems).drop("moves").withColumnRenamed("canonical", "moves")
     variants = V.variant_table(kept)

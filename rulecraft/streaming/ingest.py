@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulecraft.schemas import MATCH_LOGS, MEMBER_BASKETS
-from rulecraft.streaming.publish import CommitLog
+from rulecraft.streaming.publish import CommitLog, is_folder
 
 
 class LogStore:
@@ -31,7 +31,7 @@ class LogStore:
         self.log = CommitLog(spark, root)
 
     def committed(self) -> list[int]:
-        return sorted(self.log.committed())
+        return self.log.committed()
 
     def baskets(self) -> DataFrame:
         df = self.log.read("baskets")
@@ -76,19 +76,19 @@ class LogStore:
         start = 0
         if existing is not None:
             moves = moves.join(existing.select("tag"), "tag", "left_anti")
-            start = (existing.agg(F.max("tag_id")).first()[0] or -1) + 1
+            start = existing.agg(F.coalesce(F.max("tag_id") + 1, F.lit(0))).first()[0]
         numbered = global_position(moves, [F.col("tag").asc()], "pos").select(
             (F.col("pos") - 1 + F.lit(start)).cast("bigint").alias("tag_id"), "tag")
         self.log.write(numbered, "vocabulary", batch, attempt)
 
 
 def stream_table(spark: SparkSession, schema, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table as a stream.  ``source`` is a folder of Parquet files or
-    one Parquet file; for a file, its folder is watched for files of that name."""
+    """A Parquet table as a stream.  ``source`` is a folder of Parquet files, whatever
+    its name, or one Parquet file; for a file, its folder is watched for files of that name."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.rstrip("/").endswith(".parquet"):
+    if not is_folder(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)

@@ -111,9 +111,11 @@ def stream_draft_sessions(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def run_live_suggestions(spark: SparkSession, logs_source: str, requests_source: str, root: str,
-                         min_support: float = LIVE_SUPPORT) -> DataFrame:
+                         min_support: float = LIVE_SUPPORT, max_files_per_trigger: int | None = None) -> DataFrame:
     """Refresh species rules from the log stream and serve each arriving draft
-    request the best rule of the rules current at that moment."""
+    request the best rule of the rules current at that moment.
+
+    Both streams run side by side; requests wait only for the very first rules."""
     store = ItemsetCountStore(spark, f"{root}/rules", min_support)
 
     def refresh(batch: DataFrame, epoch: int) -> None:
@@ -123,10 +125,11 @@ def run_live_suggestions(spark: SparkSession, logs_source: str, requests_source:
         store.add(teams, "log_id", ["log_id", "side"])
 
     logs_query = (
-        stream_logs(spark, logs_source).writeStream.foreachBatch(refresh)
+        stream_logs(spark, logs_source, max_files_per_trigger).writeStream.foreachBatch(refresh)
         .option("checkpointLocation", f"{root}/logs-checkpoint").trigger(availableNow=True).start()
     )
-    logs_query.awaitTermination()
+    while store.version() is None and not logs_query.awaitTermination(1):
+        pass
 
     served = CommitLog(spark, f"{root}/served")
 
@@ -150,10 +153,11 @@ def run_live_suggestions(spark: SparkSession, logs_source: str, requests_source:
         served.commit(epoch, attempt)
 
     requests_query = (
-        stream_table(spark, DRAFT_REQUESTS, requests_source).writeStream.foreachBatch(serve)
+        stream_table(spark, DRAFT_REQUESTS, requests_source, max_files_per_trigger).writeStream.foreachBatch(serve)
         .option("checkpointLocation", f"{root}/requests-checkpoint").trigger(availableNow=True).start()
     )
     requests_query.awaitTermination()
+    logs_query.awaitTermination()
     return served.read("suggestions").drop("batch")
 
 

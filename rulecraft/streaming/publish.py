@@ -29,6 +29,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 class CommitLog:
     """Batches of tables under ``root``, committed one batch at a time."""
 
@@ -36,21 +43,22 @@ class CommitLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def committed(self) -> dict[int, str]:
-        """Committed batch -> its attempt id (one small row per batch)."""
-        marks = f"{self.root}/_commits"
-        if not path_exists(self.spark, marks):
-            return {}
-        rows = self.spark.read.parquet(marks).select("batch", "attempt").collect()
-        return {int(r["batch"]): r["attempt"] for r in rows}
+    def marks(self) -> DataFrame | None:
+        """The commit markers: one small row (batch, attempt) per committed batch."""
+        path = f"{self.root}/_commits"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
+    def committed(self) -> list[int]:
+        marks = self.marks()
+        return [] if marks is None else sorted(int(r["batch"]) for r in marks.select("batch").collect())
 
     def latest(self) -> int | None:
-        done = self.committed()
-        return max(done) if done else None
+        marks = self.marks()
+        return None if marks is None else marks.agg(F.max("batch")).first()[0]
 
     def begin(self, batch: int) -> str | None:
         """A new attempt id for ``batch``, or None when the batch is committed."""
-        if batch in self.committed():
+        if path_exists(self.spark, f"{self.root}/_commits/batch={batch}/_SUCCESS"):
             return None
         # A letter first keeps the partition value a string.
         return "a" + uuid.uuid4().hex
@@ -72,15 +80,11 @@ class CommitLog:
     def read(self, table: str, batches: list[int] | None = None) -> DataFrame | None:
         """The committed attempts of ``table`` (all batches, or ``batches``),
         with its ``batch`` column; None when nothing is committed."""
-        done = self.committed()
-        if batches is not None:
-            done = {b: a for b, a in done.items() if b in batches}
+        marks = self.marks()
         base = f"{self.root}/{table}"
-        if not done or not path_exists(self.spark, base):
+        if marks is None or not path_exists(self.spark, base):
             return None
         df = self.spark.read.parquet(base)
-        keep = None
-        for b, a in done.items():
-            cond = (F.col("batch") == b) & (F.col("attempt") == a)
-            keep = cond if keep is None else keep | cond
-        return df.where(keep).drop("attempt")
+        if batches is not None:
+            marks, df = (x.where(F.col("batch").isin(batches)) for x in (marks, df))
+        return df.join(marks.select("batch", "attempt"), ["batch", "attempt"], "left_semi").drop("attempt")
