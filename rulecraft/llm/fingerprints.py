@@ -190,7 +190,7 @@ def with_successor(docs: DataFrame) -> DataFrame:
     parts = shuffle_partitions(docs.sparkSession)
     ids = docs.select("doc_id").where("doc_id is not null").repartitionByRange(parts, "doc_id")
     # One id per partition: where the blocks begin.
-    heads = sorted(r[0] for r in ids.groupBy(F.spark_partition_id()).agg(F.min("doc_id")).collect())
+    heads = sorted(r[1] for r in ids.groupBy(F.spark_partition_id()).agg(F.min("doc_id")).collect())
     if docs.where("doc_id is null").limit(1).count():
         heads.insert(0, None)
     first = np.array([-(2**63) if h is None else h for h in heads], np.int64)
