@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulecraft.functions.items import split_picks
+from rulecraft.functions.items import mask_sequence, split_picks, subset_by_mask
 from rulecraft.operators import rules as R
 from rulecraft.operators.ranking import rank_within
 
@@ -64,6 +64,21 @@ def rules_for_keys(itemsets: DataFrame, n: int, keys: DataFrame, min_lift: float
     return rules
 
 
+def rules_holding(rules: DataFrame, lists: DataFrame) -> DataFrame:
+    """For each row of ``lists``, the rules whose antecedent holds all its ``items`` and is as long.
+
+    Works on any rule table with ``antecedents`` and any lists; the result has the columns
+    of both but ``items``.  A list that repeats an item is as long as it is written.
+    """
+    wanted = lists.where(F.size("items") > 0).withColumns({"probe": draft_key(F.col("items")), "length": F.size("items")})
+    lengths = F.broadcast(wanted.select("length").distinct())  # one row per length of a list
+    known = rules.select("antecedents", F.size("antecedents").alias("length")).distinct().join(lengths, "length", "left_semi")
+    parts = known.select("antecedents", "length", F.explode(mask_sequence(F.col("length"))).alias("mask"))
+    probes = parts.select("antecedents", "length", subset_by_mask(F.col("antecedents"), F.col("mask")).alias("probe"))
+    matched = wanted.join(probes, ["probe", "length"]).drop("probe", "length", "items")
+    return matched.join(rules, "antecedents")
+
+
 def best_rule_table(itemsets: DataFrame, n: int, min_lift: float | None = None) -> DataFrame:
     """(antecedents, consequents) of the first-ranked rule of every antecedent,
     checkpointed.  ``best_rule`` is a partially aggregated ``min``, so a very
