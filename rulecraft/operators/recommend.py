@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from rulecraft.functions.items import mask_sequence, split_picks, subset_by_mask
 from rulecraft.operators import rules as R
 from rulecraft.operators.ranking import rank_within
+from rulecraft.session import work_dir
+from rulecraft.sources.sinks import write_table
 
 # Draft-key tables up to this many rows are broadcast into the rule lookup.
 BROADCAST_KEY_ROWS = 2_000_000
@@ -90,16 +92,21 @@ def best_rule_table(itemsets: DataFrame, n: int, min_lift: float | None = None)
 
 
 def ranked_rule_table(itemsets: DataFrame, n: int, min_lift: float | None = None,
-                      max_total: int | None = None) -> DataFrame:
-    """(antecedents, consequents, rank) of every rule, ranked within its
-    antecedent and checkpointed; ``max_total`` drops rules whose two sides
-    together exceed it."""
+                      max_total: int | None = None, max_rank: int | None = None) -> DataFrame:
+    """(antecedents, consequents, rank, depth) of every rule, ranked within its
+    antecedent, where ``depth`` counts the antecedent's rules.
+
+    ``max_total`` drops rules whose two sides together exceed it; with ``max_rank``
+    only so many rules of each antecedent are ranked and kept."""
     sets = itemsets if max_total is None else itemsets.where(F.col("size") <= max_total)
     rules = R.association_rules(sets, n)
     if min_lift is not None:
         rules = R.filter_by_lift(rules, min_lift)
-    ranked = R.rank_rules(rules.select("antecedents", "consequents", "confidence", "lift"))
-    return ranked.select("antecedents", "consequents", "rank").checkpoint(eager=True)
+    path = work_dir(itemsets.sparkSession, "rules")
+    rules = write_table(rules.select("antecedents", "consequents", "confidence", "lift"), f"{path}/rules")
+    depth = rules.groupBy("antecedents").agg(F.count(F.lit(1)).alias("depth"))
+    ranked = R.rank_rules(rules) if max_rank is None else R.top_rules(rules, max_rank)
+    return write_table(ranked.join(depth, "antecedents").select("antecedents", "consequents", "rank", "depth"), f"{path}/ranked")
 
 
 def _for_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -176,7 +183,9 @@ def replay(drafts: DataFrame, replies: DataFrame, itemsets: DataFrame, n: int, t
         F.lit(None).cast("string").alias("status"))
     state = _settle_full(state, target).checkpoint(eager=True)
     if ranked_rules is None:
-        ranked_rules = ranked_rule_table(itemsets, n, min_lift, max_total=target)
+        # No session gets past as many rules as it has replies.
+        most = totals.agg(F.coalesce(F.max("total"), F.lit(1))).first()[0]
+        ranked_rules = ranked_rule_table(itemsets, n, min_lift, max_total=target, max_rank=most)
     rounds = []
     for _ in range(target + 1):
         active = state.where(F.col("status").isNull())
@@ -184,7 +193,7 @@ def replay(drafts: DataFrame, replies: DataFrame, itemsets: DataFrame, n: int, t
             break
         active = active.withColumn("antecedents", draft_key(F.col("items")))
         ranked = _for_keys(ranked_rules, active)
-        depth = ranked.groupBy("antecedents").agg(F.max("rank").alias("depth"))
+        depth = ranked.groupBy("antecedents").agg(F.max("depth").alias("depth"))
         nxt = active.select("session_id", "consumed").join(accepts, "session_id").where(
             F.col("ordinal") > F.col("consumed")).groupBy("session_id").agg(F.min("ordinal").alias("next_accept"))
         look = active.join(depth, "antecedents", "left").join(nxt, "session_id", "left")
