@@ -8,9 +8,9 @@ chunk is listed six times, leaving out another value each time.  All pairs withi
 distance therefore meet.
 
 A large family of copies meets in the same keys, so its pairs are never listed.  Each set
-is compared with the first one of each key, on the full sets.  What is still apart after
-that can only be linked through shingles that few share: of each set only the rarest are
-looked at, just so many that two sets above the threshold must have one in common.
+is first compared with the smallest id of each key, on the full sets; that links most of a
+family.  Members of a family that are still apart are then compared with the rest of it, block
+by block, as products of matrices that say which set holds which shingle.
 
 Defined cases: texts without words, or null, are linked with nothing; equal sets are one
 class from the start; rows that share an id count as one document; rows without an id
@@ -22,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulecraft.llm.components import connected_components
@@ -49,15 +49,42 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def similar(a: bytes, b: bytes, percent: int) -> bool:
-    """Whether two sorted sets of 64-bit hashes have this Jaccard similarity, in percent."""
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-        return False
-    both = np.concatenate([x, y])
+def similarity(a: bytes, b: bytes) -> tuple[int, int]:
+    """How many values two sorted sets of 64-bit hashes share, and how many they have together."""
+    both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
     both.sort(kind="stable")
     common = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * common >= percent * (len(both) - common)
+    return common, len(both) - common
+
+
+def links_across(left: pa.Table, right: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """Links between sets of different components, one for each pair of components.
+
+    Both tables hold node, component and shingles.
+    """
+    sides = []
+    for side in (left, right):
+        sets = [np.frombuffer(x.as_py(), np.uint64) for x in side.column("shingles")]
+        sides.append((np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets), np.array([len(x) for x in sets])))
+    (row, value, size), (row_b, value_b, size_b) = sides
+    shared = np.intersect1d(value, value_b)
+    common = np.zeros((len(size), len(size_b)), np.float32)
+    for at in range(0, len(shared), 4096):
+        part = shared[at : at + 4096]
+        grids = []
+        for rows, values, n in ((row, value, len(size)), (row_b, value_b, len(size_b))):
+            place = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            held = part[place] == values
+            grid = np.zeros((n, len(part)), np.float32)
+            grid[rows[held], place[held]] = 1
+            grids.append(grid)
+        common += grids[0] @ grids[1].T
+    component, component_b = (side.column("component").to_numpy() for side in (left, right))
+    linked = (100 * common >= percent * (size[:, None] + size_b - common)) & (component[:, None] != component_b)
+    i, j = np.nonzero(linked)
+    _, first = np.unique(np.stack([component[i], component_b[j]]), axis=1, return_index=True)
+    node, node_b = left.column("node").to_numpy(), right.column("node").to_numpy()
+    return list(zip(node[i[first]].tolist(), node_b[j[first]].tolist()))
 
 
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -91,11 +118,12 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     first = members.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
     star = _written(members.join(first, "key").where("a < node").select("a", F.col("node").alias("b")).distinct(), "candidates")
 
-    met = star.select(F.col("a").alias("node")).union(star.select("b")).distinct()
+    met = _written(star.select(F.col("a").alias("node")).union(star.select("b")).distinct(), "met")
     sets = _written(_full_sets(docs, met, width), "sets")
-    links = _written(_confirmed(star, sets, percent), "links")
+    pairs = _written(_compared(star, sets, percent), "compared")
+    links = pairs.where("linked").select("a", "b")
     near = connected_components(links)
-    more = _written(_confirmed(_rare_pairs(sets, near, percent), sets, percent), "links")
+    more = _written(_within_families(sets, near, connected_components(pairs), percent), "links")
     if not more.isEmpty():
         near = connected_components(links.unionByName(more))
 
@@ -105,56 +133,95 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
+def keep_first(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of its group, with all their columns as they were.
+
+    Rows without an id stay.
+    """
+    groups = group_documents(docs, width, percent)
+    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+FILTER_BITS = 24
+
+
+def _probably_in(nodes: DataFrame, doc_id: Column) -> Column:
+    """True for every id in ``nodes`` and for few others, by a bitmap of fixed size.
+
+    It keeps most texts out of the join that follows; what it lets through does not
+    change the result.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << FILTER_BITS))
+    slots = nodes.select(slot(F.col("node")).alias("slot"))
+    words = slots.groupBy(F.expr("slot >> 6").alias("word")).agg(F.bit_or(F.expr("1L << cast(slot & 63 as int)")).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+
+    @F.arrow_udf("boolean")
+    def held(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy(zero_copy_only=False)
+        return pa.array((bitmap[at >> 6] >> (at & 63) & 1).astype(bool))
+
+    return held(slot(doc_id))
+
+
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     @F.arrow_udf("binary")
     def full_set(texts: pa.Array) -> pa.Array:
         words = word_hashes()
         return pa.array([shingle_set(t.as_py() or b"", width, words).tobytes() for t in texts.cast(pa.binary())], pa.binary())
 
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
-    return texts.select("node", full_set("text").alias("shingles")).where("length(shingles) > 0")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("node"), "text")
+    return texts.where(_probably_in(nodes, F.col("node"))).join(nodes, "node", "left_semi").select("node", full_set("text").alias("shingles"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that share a third of their shingles, and whether they are ``linked``."""
 
-    @F.arrow_udf("boolean")
-    def check(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([similar(x.as_py(), y.as_py(), percent) for x, y in zip(left, right)], pa.bool_())
+    @F.arrow_udf("common bigint, together bigint")
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = [similarity(x.as_py(), y.as_py()) for x, y in zip(left, right)]
+        return pa.StructArray.from_arrays(
+            [pa.array([x[k] for x in found], pa.int64()) for k in range(2)], ["common", "together"]
+        )
 
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(check("left", "right")).select("a", "b")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", compare("left", "right").alias("x"))
+    return both.where("x.common > 0 and 3 * x.common >= x.together").select(
+        "a", "b", (100 * F.col("x.common") >= percent * F.col("x.together")).alias("linked")
+    )
 
 
-def _rare_pairs(sets: DataFrame, near: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share one of their rarest shingles.
+def _within_families(sets: DataFrame, near: DataFrame, families: DataFrame, percent: int, block: int = 512) -> DataFrame:
+    """Links between members of a family that ``near`` leaves in different components.
 
-    A set of n shingles that is similar enough to another shares at least p = percent * n /
-    100 of them.  So among its first n - p + 1 in any fixed order there is one that is also
-    among the other's first.  The order is from rare to common, and a shingle that only one
-    set has takes up a place without giving a partner.
+    Whoever is outside a family's largest component is compared with all of the family, in
+    blocks of about ``block`` sets on either side.
     """
-
-    @F.arrow_udf("array<bigint>")
-    def numbers(shingles: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(x.as_py(), np.int64) for x in shingles], pa.list_(pa.int64()))
-
-    size = (F.length("shingles") / 8).cast("int")
-    rows = sets.join(near, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), size.alias("n"), F.explode(numbers("shingles")).alias("shingle")
+    members = families.select("node", F.col("component").alias("family")).join(near, "node", "left").select(
+        "node", "family", F.coalesce("component", "node").alias("component")
     )
-    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    of_set = Window.partitionBy("node")
-    first = (
-        rows.join(common, "shingle")
-        .withColumn("shared", F.count(F.lit(1)).over(of_set))
-        .withColumn("place", F.row_number().over(of_set.orderBy("sets", "shingle")))
-        .where(F.expr(f"n - shared + place <= n - ceil({percent} * n / 100) + 1"))
-        .select("node", "component", "n", "shingle")
+    size = members.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
+    whole = size.groupBy("family").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
+    ).where("parts > 1")
+    whole = whole.select(
+        "family", F.col("largest.component").alias("largest"), F.ceil(F.col("n") / block).alias("blocks"),
+        F.ceil((F.col("n") - F.col("largest.n")) / block).alias("outer_blocks"),
     )
-    first = _written(first, "rare-shingles")
-    other = first.select(*(F.col(c).alias(f"{c}_b") for c in first.columns))
-    apart = (F.col("shingle") == F.col("shingle_b")) & (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b"))
-    fits = (100 * F.least("n", "n_b")) >= percent * F.greatest("n", "n_b")
-    return first.join(other, apart & fits).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+    path = work_dir(sets.sparkSession, "families")
+    members.join(whole, "family").join(sets, "node").write.parquet(path)
+    rows, again = (sets.sparkSession.read.parquet(path) for _ in range(2))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).alias("own")
+    side = ["family", "node", "component", "shingles"]
+    outer = rows.where("component != largest").select(*side, own("outer_blocks").alias("i"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("j"))
+    inner = again.select(*side, own("blocks").alias("j"), F.explode(F.expr("sequence(0L, outer_blocks - 1)")).alias("i"))
+
+    def links(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = links_across(left, right, percent) if len(left) and len(right) else []
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+
+    by = ("family", "i", "j")
+    return outer.groupBy(*by).cogroup(inner.groupBy(*by)).applyInArrow(links, "a bigint, b bigint")
