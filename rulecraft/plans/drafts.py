@@ -8,13 +8,15 @@ accept/reject replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rulecraft.functions.items import mask_sequence, subset_by_mask
+from rulecraft.functions.items import item_set, mask_sequence, subset_by_mask
 from rulecraft.operators import recommend as Rec
 from rulecraft.operators import rules as R
+from rulecraft.operators.variants import split_token
 from rulecraft.plans import pastes as PP
+from rulecraft.plans import variants as PV
 from rulecraft.session import work_dir
 from rulecraft.sources import tables
 from rulecraft.sources.sinks import write_table
@@ -113,6 +115,19 @@ def rules_containing_species(spark: SparkSession, data_dir: str, max_draft: int
     return matched.join(rules, "antecedents").select("session_id", "antecedents", "consequents", "confidence", "lift")
 
 
+def variant_rules_for_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete member sets that go with each draft, and the sets they assume for its species."""
+    species = lambda tokens: item_set(F.transform(tokens, lambda t: split_token(t)[0]))
+    rules = PV.variant_level_rules(spark, data_dir).select(
+        "antecedents", "consequents", "freq", "confidence", "lift", species(F.col("antecedents")).alias("key"))
+    fitting = rules.where(~F.arrays_overlap("key", species(F.col("consequents"))))
+    # Ranked once per set of species, not once per request.
+    order = Window.partitionBy("key").orderBy(*R.rule_order())
+    ranked = fitting.withColumn("rank", F.row_number().over(order).cast("bigint"))
+    wanted = _drafts(spark, data_dir).select("session_id", F.col("antecedents").alias("key"))
+    return wanted.join(ranked, "key").select("session_id", "antecedents", "consequents", "freq", "confidence", "lift", "rank")
+
+
 def tool_itemsets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """Paste itemsets at the original tool's support, written down for iterative use."""
     itemsets, n = PP.paste_itemsets(spark, data_dir, PP.TOOL_MIN_SUPPORT)

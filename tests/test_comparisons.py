@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from rulecraft.operators.recommend import rules_holding
-from rulecraft.plans import comparisons, logs, pastes, sheets
+from rulecraft.plans import comparisons, drafts, logs, pastes, sheets, variants
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +84,17 @@ def test_lookup_takes_any_rules_and_lists(spark):
     rules = spark.createDataFrame([(["a", "b"], "x"), (["a", "c"], "y"), (["b"], "z")], "antecedents array<string>, says string")
     lists = spark.createDataFrame([(1, ["b", "a"]), (2, ["a", "a"]), (3, ["d"]), (4, [])], "id int, items array<string>")
     assert {(r["id"], r["says"]) for r in rules_holding(rules, lists).collect()} == {(1, "x"), (2, "x"), (2, "y")}
+
+
+def test_variant_rules_fit_their_drafts(spark, small_dir):
+    name = lambda token: token.rsplit("_", 1)[0]
+    fitting = defaultdict(list)
+    for r in variants.variant_level_rules(spark, small_dir).collect():
+        have = frozenset(map(name, r["antecedents"]))
+        if not have & set(map(name, r["consequents"])):
+            tie = [[t.encode() for t in r[c]] for c in ("consequents", "antecedents")]
+            fitting[have].append((-r["confidence"], -r["lift"], len(r["consequents"]), *tie))
+    want = {(d["session_id"], k + 1, tuple(rule[4])) for d in drafts.parse_draft_picks(spark, small_dir).collect()
+            for k, rule in enumerate(sorted(fitting.get(frozenset(d["items"]), [])))}
+    got = drafts.variant_rules_for_drafts(spark, small_dir).collect()
+    assert {(r["session_id"], r["rank"], tuple(t.encode() for t in r["antecedents"])) for r in got} == want != set()
