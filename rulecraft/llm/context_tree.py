@@ -1,6 +1,6 @@
 """Context-tree weighting over bytes: a mixture of predictions from contexts of every length.
 
-Each byte is coded as eight binary choices.  For every choice, each context of up to six
+Each byte is coded as eight binary choices.  For every choice, each context of up to five
 preceding bytes keeps a Krichevsky-Trofimov estimate, and the tree's weights say, from all
 training text, how much to trust a context rather than the longer ones that extend it:
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rulecraft.session import work_dir
 
-DEPTH = 6
+DEPTH = 5
 LOG_HALF = math.log(0.5)
 
 
@@ -72,8 +72,8 @@ class ContextTree:
         return total
 
 
-def fit(grams: DataFrame, max_nodes: int = 6_000_000) -> ContextTree:
-    """Build the tree from ``grams(gram, n)``: seven bytes as one number, and how often they occur.
+def fit(grams: DataFrame, max_nodes: int = 4_000_000) -> ContextTree:
+    """Build the tree from ``grams(gram, n)``: six bytes as one number, and how often they occur.
 
     All counts shape the weights.  So that the tree fits a task's memory however large the
     corpus is, it then keeps at most about ``max_nodes`` nodes, those seen most often.

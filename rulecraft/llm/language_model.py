@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulecraft.llm.context_tree import DEPTH, fit
+from rulecraft.llm.context_tree import DEPTH, ContextTree, fit
 from rulecraft.llm.ordering import strips
 from rulecraft.llm.shingles import word_hashes
 from rulecraft.session import work_dir
@@ -50,6 +50,19 @@ def byte_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside[DEPTH:]], np.cumsum(sizes) - sizes
 
 
+def slices(texts: list[list[bytes]], words: int = 1 << 17) -> Iterator[list[list[bytes]]]:
+    """Consecutive texts, about ``words`` words at a time: their bytes take many times their size as numbers."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text)
+        held += len(text)
+        if held >= words:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
 class GramTable:
     """Values of byte sequences in a fixed table; what finds its slot taken is left to the caller."""
 
@@ -73,7 +86,7 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the byte sequences of a task's texts."""
     table = GramTable()
     rest: dict[int, int] = {}
-    for _, texts in strips(batches):
+    for _, texts in strips(batches, 1 << 20):
         grams, _ = byte_grams([text.lower().split() for text in texts])
         slots, known = table.find(grams)
         if not known.all():
@@ -89,6 +102,23 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[at : at + 100_000]) for x in (grams, counts)], ["gram", "n"])
 
 
+def text_scores(texts: list[list[bytes]], table: GramTable, tree: ContextTree) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability and number of bytes of each text; ``table`` keeps what was worked out before."""
+    grams, starts = byte_grams(texts)
+    slots, known = table.find(grams)
+    if not known.all():
+        new = np.unique(grams[~known])
+        table.settle(new)
+        place, held = table.find(new)
+        table.values[place[held]] = tree.log10(new[held])
+        slots, known = table.find(grams)
+    value = table.values[slots]
+    if not known.all():
+        others, at = np.unique(grams[~known], return_inverse=True)
+        value[~known] = tree.log10(others)[at]
+    return np.add.reduceat(value, starts), np.diff(starts, append=len(grams))
+
+
 STRIPS = (
     "strip bigint, doc_ids array<bigint>, sizes array<bigint>, scores array<double>, bytes array<bigint>, words binary, "
     "vocabulary array<bigint>, learned array<bigint>"
@@ -115,27 +145,16 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         flagged = (pa.RecordBatch.from_arrays(
             [pa.StructArray.from_arrays([b.column("doc_id"), b.column("learn")], ["id", "learn"]), b.column("text")], ["doc_id", "text"]
         ) for b in batches)
-        for ids, texts in strips(flagged, 8 << 20):
+        for ids, texts in strips(flagged):
             words = [text.lower().split() for text in texts]
-            grams, starts = byte_grams(words)
-            slots, known = table.find(grams)
-            if not known.all():
-                new = np.unique(grams[~known])
-                table.settle(new)
-                place, held = table.find(new)
-                table.values[place[held]] = tree.value.log10(new[held])
-                slots, known = table.find(grams)
-            value = table.values[slots]
-            if not known.all():
-                others, at = np.unique(grams[~known], return_inverse=True)
-                value[~known] = tree.value.log10(others)[at]
+            scores, n_bytes = zip(*(text_scores(part, table, tree.value) for part in slices(words)))
             sizes = np.array([len(w) + 1 for w in words])
             tokens = np.fromiter((hashes[w] for part in words for w in (*part, END)), np.uint64, int(sizes.sum()))
             hashes.trim()
             vocabulary, number = np.unique(tokens, return_inverse=True)
             taught = np.repeat(np.array([x["learn"] for x in ids]), sizes)
             row = [
-                strip, [x["id"] for x in ids], sizes, np.add.reduceat(value, starts), np.diff(starts, append=len(grams)),
+                strip, [x["id"] for x in ids], sizes, np.concatenate(scores), np.concatenate(n_bytes),
                 number.astype("<u4").tobytes(), vocabulary.view(np.int64), np.bincount(number[taught], minlength=len(vocabulary)),
             ]
             numbers = pa.list_(pa.int64())
