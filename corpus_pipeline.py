@@ -37,7 +37,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Repeat documents so that good ones make up more of the tokens; every one is used at least once."""
     mixture = jobs.domain_classifier(spark, docs, data_dir)
     mixture.low = 1.0
-    return mixing.repeat_documents(docs, mixing.fit_rates(docs, mixture, {"good": 0.95, "poor": 0.04, "toxic": 0.01}, growth=1.2))
+    table = mixing.domain_table(docs, mixture)
+    return mixing.repeat_documents(docs, mixing.fit_rates(table, mixture, {"good": 0.95, "poor": 0.04, "toxic": 0.01}, growth=1.2))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -115,9 +115,10 @@ def domain_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> mi
 def mixed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates at which to use each document for 90 % good, 8 % poor and 2 % toxic tokens."""
     docs = _documents(spark, data_dir)
-    mixture = mixing.fit_rates(docs, domain_classifier(spark, docs, data_dir), {"good": 0.90, "poor": 0.08, "toxic": 0.02})
-    rated = docs.select("doc_id", mixing.rates(F.col("text"), mixture).alias("r"))
-    return rated.select(
-        "doc_id", "r.tokens", *(F.col("r.domains")[k].alias(f"p_{name}") for k, name in enumerate(DOMAINS)), "r.rate",
-        mixing.copies(F.col("r.rate"), F.col("doc_id")).alias("copies"),
+    classifier = domain_classifier(spark, docs, data_dir)
+    table = mixing.domain_table(docs, classifier)
+    mixture = mixing.fit_rates(table, classifier, {"good": 0.90, "poor": 0.08, "toxic": 0.02})
+    return table.withColumn("rate", mixing.rates_of(F.col("domains"), mixture)).select(
+        "doc_id", "tokens", *(F.col("domains")[k].alias(f"p_{name}") for k, name in enumerate(DOMAINS)), "rate",
+        mixing.copies(F.col("rate"), F.col("doc_id")).alias("copies"),
     )

@@ -18,6 +18,7 @@ possible.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,12 +35,17 @@ EXTRA = 3  # constant, share of distinct words, length
 RATES = "tokens bigint, domains array<double>, rate double"
 
 
-def word_features(word: bytes) -> tuple[int, int]:
-    """Buckets for a word's beginning and for its shape, in which runs of letters count as one."""
-    letters = word.strip(b".,;:!?*#%&$|\"'()")
-    shape = bytes(b"a"[0] if 97 <= c <= 122 or c > 127 else b"A"[0] if 65 <= c <= 90 else b"0"[0] if 48 <= c <= 57 else c for c in word)
-    squeezed = bytes(c for k, c in enumerate(shape) if k == 0 or shape[k - 1] != c)
-    return xxhash.xxh32_intdigest(letters.lower()[:6]) % BUCKETS, xxhash.xxh32_intdigest(squeezed, 1) % BUCKETS
+LETTERS = bytes(
+    ord("a") if 97 <= c <= 122 or c > 127 else ord("A") if 65 <= c <= 90 else ord("0") if 48 <= c <= 57 else c for c in range(256)
+)
+REPEATED = re.compile(rb"(.)\1+", re.DOTALL)
+
+
+def word_features(word: bytes) -> int:
+    """Buckets for a word's beginning and for its shape, in which runs of letters count as one, as one number."""
+    start = word.strip(b".,;:!?*#%&$|\"'()").lower()[:6]
+    shape = REPEATED.sub(rb"\1", word.translate(LETTERS))
+    return xxhash.xxh32_intdigest(start) % BUCKETS * BUCKETS + xxhash.xxh32_intdigest(shape, 1) % BUCKETS
 
 
 def vector(text: bytes, words: WordCache) -> tuple[int, np.ndarray]:
@@ -48,9 +54,10 @@ def vector(text: bytes, words: WordCache) -> tuple[int, np.ndarray]:
     out = np.zeros(BUCKETS + EXTRA, np.float32)
     out[BUCKETS] = 1
     if found:
-        pairs = np.array([words[w] for w in found])
-        counts = np.sqrt(np.bincount(pairs.reshape(-1), minlength=BUCKETS))
-        out[:BUCKETS] = counts / np.sqrt((counts**2).sum())
+        pairs = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
+        counts = np.bincount(pairs // BUCKETS, minlength=BUCKETS) + np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+        # The squares of the roots add up to two features a word.
+        out[:BUCKETS] = np.sqrt(counts / (2 * len(found)))
         out[BUCKETS + 1 :] = len(set(found)) / len(found), math.log1p(len(found)) / 10
     return len(found), out
 
@@ -83,7 +90,7 @@ class Mixture:
         return rate
 
 
-def fit_classifier(texts: list[bytes], domains: list[str], names: list[str], steps: int = 600, decay: float = 3e-6) -> np.ndarray:
+def fit_classifier(texts: list[bytes], domains: list[str], names: list[str], steps: int = 300, decay: float = 3e-6) -> np.ndarray:
     """Softmax regression by accelerated gradient steps; returns a weight for each feature and domain."""
     words = WordCache(word_features)
     x = np.array([vector(text, words)[1] for text in texts], np.float32).reshape(-1, BUCKETS + EXTRA)
@@ -120,13 +127,29 @@ def rates(text: Column, mixture: Mixture) -> Column:
     return rate(text)
 
 
-def fit_rates(docs: DataFrame, mixture: Mixture, shares: dict[str, float], growth: float = 1.0,
-              tolerance: float = 1e-3, most_steps: int = 25) -> Mixture:
-    """Find the steps after which expected tokens per domain are ``shares`` of ``growth`` times the corpus."""
-    spark = docs.sparkSession
-    path = work_dir(spark, "domains")
-    docs.select(rates(F.col("text"), mixture).alias("r")).select("r.tokens", "r.domains").where("tokens > 0").write.parquet(path)
-    table = spark.read.parquet(path)
+def domain_table(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """``doc_id``, ``tokens`` and ``domains`` of every row of ``docs``, written down for the steps to come."""
+    path = work_dir(docs.sparkSession, "domains")
+    docs.select("doc_id", rates(F.col("text"), mixture).alias("r")).select("doc_id", "r.tokens", "r.domains").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def rates_of(domains: Column, mixture: Mixture) -> Column:
+    """The rate of documents whose domain probabilities are known."""
+
+    @F.arrow_udf("double")
+    def rate(known: pa.Array) -> pa.Array:
+        return pa.array(mixture.rates(known.flatten().to_numpy().reshape(-1, len(mixture.domains))), pa.float64())
+
+    return rate(domains)
+
+
+def fit_rates(table: DataFrame, mixture: Mixture, shares: dict[str, float], growth: float = 1.0,
+              tolerance: float = 1e-3, most_steps: int = 15) -> Mixture:
+    """Find the steps after which expected tokens per domain are ``shares`` of ``growth`` times the corpus.
+
+    ``table`` holds ``tokens`` and ``domains`` (see ``domain_table``).
+    """
     n = len(mixture.domains)
     at = lambda k: F.col("domains")[k]
     moments = table.agg(F.sum("tokens"), *(F.sum(F.col("tokens") * at(i) * at(j)) for i in range(n) for j in range(n))).first()
@@ -139,18 +162,13 @@ def fit_rates(docs: DataFrame, mixture: Mixture, shares: dict[str, float], growt
 
     def reached(trial: Mixture) -> np.ndarray:
         """Expected tokens per domain, as shares of the corpus."""
-
-        @F.arrow_udf("double")
-        def rate(domains: pa.Array) -> pa.Array:
-            return pa.array(trial.rates(domains.values.to_numpy().reshape(-1, n)) if len(domains) else [], pa.float64())
-
-        used = F.col("tokens") * rate("domains")
+        used = F.col("tokens") * rates_of(F.col("domains"), trial)
         return np.array(table.select("domains", used.alias("used")).agg(*(F.sum(F.col("used") * at(k)) for k in range(n))).first()) / total
 
     miss = reached(mixture) - wanted
     size = 1.0
     for _ in range(most_steps):
-        if np.abs(miss).max() < tolerance or size < 1e-3:
+        if np.abs(miss).max() < tolerance or size < 0.1:
             break
         # Scaled by the table's second moments, a full step is exact where no rate hits a limit.
         trial = Mixture(mixture.domains, mixture.weights, mixture.low, mixture.high,

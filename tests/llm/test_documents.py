@@ -187,7 +187,8 @@ def test_mixture_meets_its_targets(table):
     domains = [names[k % 4 == 0] for k in range(400)]
     weights = mixing.fit_classifier([t.encode() for t in texts[:200]], domains[:200], names)
     docs = table(list(enumerate(texts)) + [(None, None), (900, "")])
-    mixture = mixing.fit_rates(docs, mixing.Mixture(names, weights), {"plain": 0.5, "marked": 0.5})
+    mixture = mixing.Mixture(names, weights)
+    mixture = mixing.fit_rates(mixing.domain_table(docs, mixture), mixture, {"plain": 0.5, "marked": 0.5})
     rated = docs.select("doc_id", mixing.rates(F.col("text"), mixture).alias("r")).select("doc_id", "r.*").collect()
     right = [np.argmax(r["domains"]) == names.index(domains[r["doc_id"]]) for r in rated if (r["doc_id"] or 900) < 400]
     assert np.mean(right) > 0.95
@@ -197,5 +198,5 @@ def test_mixture_meets_its_targets(table):
     mixture.low = 1.0
     repeated = mixing.repeat_documents(docs, mixture)
     assert repeated.columns == docs.columns and repeated.select("doc_id").distinct().count() == 402
-    empty = mixing.fit_rates(table([]), mixing.Mixture(names, weights), {"plain": 1.0})
+    empty = mixing.fit_rates(mixing.domain_table(table([]), mixture), mixing.Mixture(names, weights), {"plain": 1.0})
     assert mixing.repeat_documents(table([]), empty).count() == 0
