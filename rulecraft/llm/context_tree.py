@@ -39,7 +39,7 @@ def _estimate(zeros: Column, ones: Column) -> Column:
 
 def _written(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -106,14 +106,16 @@ def fit(grams: DataFrame, max_nodes: int = 4_000_000) -> ContextTree:
     for depth in range(DEPTH + 1):
         level = levels[depth].withColumn("short", F.col("context").bitwiseAND(256 ** max(depth - 1, 0) - 1))
         above = above.withColumnRenamed("context", "short")
-        level = _written(level.join(above, ["short", "node"]).select(
-            F.lit(depth).alias("depth"), "context", "node", (F.col("zeros") + F.col("ones")).alias("seen"),
-            (F.col("sure") + F.col("rest") * chance).alias("chance"),
+        passed_on = [] if depth == DEPTH else [
             (F.col("sure") + F.col("rest") * F.col("trust") * chance).alias("sure"),
             (F.col("rest") * (1 - F.col("trust"))).alias("rest"),
+        ]
+        above = _written(level.join(above, ["short", "node"]).select(
+            "context", "node", (F.col("zeros") + F.col("ones")).alias("seen"),
+            (F.col("sure") + F.col("rest") * chance).cast("float").alias("chance"), *passed_on,
         ), "predictions")
-        nodes.append(level.select("depth", "context", "node", "seen", "chance"))
-        above = level.select("context", "node", "sure", "rest")
+        nodes.append(above.select("context", "node", "seen", "chance"))
+        above = above.drop("seen", "chance")
     sizes = [level.count() for level in nodes]
     least = 0.0
     if sum(sizes) > max_nodes:
