@@ -6,16 +6,16 @@ training text, how much to trust a context rather than the longer ones that exte
 
     weighted(context) = 1/2 estimate(context) + 1/2 product of weighted(longer contexts)
 
-The tree is built with DataFrame operations from counts of byte sequences.  A context
-that training never saw leaves its shorter one to predict alone.
+The tree is built with DataFrame operations from counts of byte sequences, and its
+predictions stay a table, which grows with the corpus.  Sequences that training never saw
+take part with a count of 0: they change no weight, and a context without counts leaves
+its longest counted ending to predict alone.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,45 +43,19 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-@dataclass
-class ContextTree:
-    """For each context length, sorted keys (context, bits before) and the chance of a 1."""
-
-    keys: list[np.ndarray]
-    ones: list[np.ndarray]
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log probability of the last byte of each byte sequence, given the others."""
-        context, byte = grams >> np.uint64(8), grams & np.uint64(255)
-        total = np.zeros(len(grams))
-        for bit in range(8):
-            node = np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
-            chance = np.full(len(grams), 0.5)
-            open_ = np.arange(len(grams))
-            for depth in range(DEPTH, -1, -1):
-                keys = self.keys[depth]
-                if not len(keys) or not len(open_):
-                    continue
-                wanted = (context[open_] & np.uint64(256**depth - 1)) << np.uint64(8) | node[open_]
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                known = keys[at] == wanted
-                chance[open_[known]] = self.ones[depth][at[known]]
-                open_ = open_[~known]
-            one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-            total += np.log10(np.where(one, chance, 1 - chance))
-        return total
-
-
-def fit(grams: DataFrame, max_nodes: int = 4_000_000) -> ContextTree:
-    """Build the tree from ``grams(gram, n)``: six bytes as one number, and how often they occur.
-
-    All counts shape the weights.  So that the tree fits a task's memory however large the
-    corpus is, it then keeps at most about ``max_nodes`` nodes, those seen most often.
+def _bits(grams: DataFrame) -> DataFrame:
+    """The eight choices that code the last byte of each sequence: the bits before (``node``) and the bit itself (``one``)."""
+    bits = grams.withColumn("context", F.expr("gram >> 8")).withColumn("byte", F.expr("gram & 255")).withColumn("bit", F.explode(F.expr("sequence(0, 7)")))
+    return bits.withColumn("node", F.expr("(1 << bit) | (byte >> (8 - bit))")).withColumn("one", F.expr("(byte >> (7 - bit)) & 1")).drop("byte", "bit")
+
+
+def predictions(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``score``, the log10 probability of its last byte after the others, for every row of ``grams``.
+
+    ``grams(gram, n)`` holds distinct sequences of six bytes, each as one number, and how
+    often training saw them, which may be 0.
     """
-    bits = grams.select("n", F.expr("gram >> 8").alias("context"), F.expr("gram & 255").alias("byte"), F.explode(F.expr("sequence(0, 7)")).alias("bit"))
-    bits = bits.select(
-        "context", "n", F.expr("(1 << bit) | (byte >> (8 - bit))").alias("node"), F.expr("(byte >> (7 - bit)) & 1").alias("one")
-    )
+    bits = _bits(grams)
     count = lambda one: F.sum(F.when(F.col("one") == one, F.col("n")).otherwise(0)).cast("double")
     level = bits.groupBy("context", "node").agg(count(0).alias("zeros"), count(1).alias("ones"))
     level = level.withColumn("weighted", _estimate(F.col("zeros"), F.col("ones"))).withColumn("trust", F.lit(1.0))
@@ -99,33 +73,16 @@ def fit(grams: DataFrame, max_nodes: int = 4_000_000) -> ContextTree:
             level.withColumn("trust", F.exp(F.col("own") + LOG_HALF - F.col("weighted"))).drop("own", "longer"), "contexts"
         )
 
-    # From short to long: ``sure`` is what shorter contexts have said, ``rest`` the weight left.
-    chance = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    above = levels[0].select("context", "node", F.lit(0.0).alias("sure"), F.lit(1.0).alias("rest"))
-    nodes = []
+    # From short to long: ``sure`` is what shorter contexts have said, ``rest`` the weight left, ``chance`` that of a 1.
+    seen = F.col("zeros") + F.col("ones")
+    own = (F.col("ones") + 0.5) / (seen + 1)
+    above = levels[0].select("context", "node", F.lit(0.0).alias("sure"), F.lit(1.0).alias("rest"), F.lit(0.5).alias("chance"))
     for depth in range(DEPTH + 1):
         level = levels[depth].withColumn("short", F.col("context").bitwiseAND(256 ** max(depth - 1, 0) - 1))
-        above = above.withColumnRenamed("context", "short")
-        passed_on = [] if depth == DEPTH else [
-            (F.col("sure") + F.col("rest") * F.col("trust") * chance).alias("sure"),
+        above = level.join(above.withColumnRenamed("context", "short"), ["short", "node"]).select(
+            "context", "node", (F.col("sure") + F.col("rest") * F.col("trust") * own).alias("sure"),
             (F.col("rest") * (1 - F.col("trust"))).alias("rest"),
-        ]
-        above = _written(level.join(above, ["short", "node"]).select(
-            "context", "node", (F.col("zeros") + F.col("ones")).alias("seen"),
-            (F.col("sure") + F.col("rest") * chance).cast("float").alias("chance"), *passed_on,
-        ), "predictions")
-        nodes.append(above.select("context", "node", "seen", "chance"))
-        above = above.drop("seen", "chance")
-    sizes = [level.count() for level in nodes]
-    least = 0.0
-    if sum(sizes) > max_nodes:
-        seen = nodes[DEPTH].union(nodes[DEPTH - 1])
-        least = seen.agg(F.percentile_approx("seen", 1 - max_nodes / sum(sizes), 1000)).first()[0]
-    keys, ones = [], []
-    for level in nodes:
-        kept = level.where(F.col("seen") > least).select(F.expr("context << 8 | node").alias("key"), "chance").toArrow()
-        key = kept.column("key").to_numpy().astype(np.uint64)
-        order = np.argsort(key)
-        keys.append(key[order])
-        ones.append(kept.column("chance").to_numpy()[order].astype(np.float32))
-    return ContextTree(keys, ones)
+            F.when(seen > 0, F.col("sure") + F.col("rest") * own).otherwise(F.col("chance")).alias("chance"),
+        )
+    chosen = F.when(F.col("one") == 1, F.col("chance")).otherwise(1 - F.col("chance"))
+    return _bits(grams).join(above, ["context", "node"]).groupBy("gram").agg(F.sum(F.log10(chosen)).alias("score"))

@@ -5,9 +5,10 @@ byte model (see ``context_tree``) reads the words joined by single spaces and cl
 line feed.  The word counts give the plain yardstick: how likely the same sequence is if
 words are drawn one by one.
 
-The vocabulary grows with the corpus, so it is never sent to every task.  Texts are handled
-in strips of some megabytes; each strip lists its distinct words once, joins those with the
-corpus counts, and gets back just the counts it needs.
+Vocabulary and byte model grow with the corpus, so neither is ever sent to every task.  Texts
+are handled in strips of some megabytes; each strip lists its distinct words and byte
+sequences once, joins those with the corpus counts and predictions, and gets back just the
+ones it needs.  Byte sequences travel as sorted lists, one for each strip and bucket.
 
 Defined cases: null and empty texts consist of the end alone; each input row gives one
 row; without training text every byte and word is equally likely.
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulecraft.llm.context_tree import DEPTH, ContextTree, fit
+from rulecraft.llm.context_tree import DEPTH, predictions
 from rulecraft.llm.ordering import strips
 from rulecraft.llm.shingles import word_hashes
 from rulecraft.session import work_dir
@@ -82,52 +83,85 @@ class GramTable:
         self.grams[slots[free]] = grams[free]
 
 
+    def distinct(self, texts: list[list[bytes]]) -> np.ndarray:
+        """All distinct byte sequences of ``texts``, ascending; the table must be new."""
+        others = [np.empty(0, np.uint64)]
+        for part in slices(texts):
+            grams, _ = byte_grams(part)
+            _, known = self.find(grams)
+            new = np.unique(grams[~known])
+            self.settle(new)
+            others.append(new[~self.find(new)[1]])
+        return np.unique(np.concatenate([self.grams[self.grams != EMPTY], *others]))
+
+
+def flagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids that carry along whether the text is learned from."""
+    for b in batches:
+        ids = pa.StructArray.from_arrays([b.column("doc_id"), b.column("learn")], ["id", "learn"])
+        yield pa.RecordBatch.from_arrays([ids, b.column("text")], ["doc_id", "text"])
+
+
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the byte sequences of a task's texts."""
+    """Count the byte sequences of a task's texts: how often they are learned from, and how often they occur."""
     table = GramTable()
-    rest: dict[int, int] = {}
-    for _, texts in strips(batches, 1 << 20):
-        grams, _ = byte_grams([text.lower().split() for text in texts])
-        slots, known = table.find(grams)
-        if not known.all():
-            table.settle(np.unique(grams[~known]))
+    learned = np.zeros(len(table.values))
+    rest: dict[int, np.ndarray] = {}
+    for ids, texts in strips(flagged(batches), 1 << 20):
+        for learn in (True, False):
+            some = [text.lower().split() for row, text in zip(ids, texts) if row["learn"] == learn]
+            if not some:
+                continue
+            grams, _ = byte_grams(some)
             slots, known = table.find(grams)
-            for gram, n in zip(*(x.tolist() for x in np.unique(grams[~known], return_counts=True))):
-                rest[gram] = rest.get(gram, 0) + n
-        table.values += np.bincount(slots[known], minlength=len(table.values))
+            if not known.all():
+                table.settle(np.unique(grams[~known]))
+                slots, known = table.find(grams)
+                for gram, n in zip(*(x.tolist() for x in np.unique(grams[~known], return_counts=True))):
+                    rest[gram] = rest.get(gram, 0) + np.array([n * learn, n])
+            found = np.bincount(slots[known], minlength=len(table.values))
+            table.values += found
+            if learn:
+                learned += found
     used = np.flatnonzero(table.values)
-    grams = np.append(table.grams[used].astype(np.int64), np.fromiter(rest, np.int64, len(rest)))
-    counts = np.append(table.values[used].astype(np.int64), np.fromiter(rest.values(), np.int64, len(rest)))
-    for at in range(0, len(grams), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(x[at : at + 100_000]) for x in (grams, counts)], ["gram", "n"])
+    others = np.array(list(rest.values()), np.int64).reshape(-1, 2)
+    columns = [
+        np.append(table.grams[used].astype(np.int64), np.fromiter(rest, np.int64, len(rest))),
+        np.append(learned[used].astype(np.int64), others[:, 0]), np.append(table.values[used].astype(np.int64), others[:, 1]),
+    ]
+    for at in range(0, len(columns[0]), 100_000):
+        yield pa.RecordBatch.from_arrays([pa.array(x[at : at + 100_000]) for x in columns], ["gram", "n", "met"])
+
 
+def text_scores(texts: list[list[bytes]], table: GramTable, known_grams: np.ndarray, known_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability and number of bytes of each text.
 
-def text_scores(texts: list[list[bytes]], table: GramTable, tree: ContextTree) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability and number of bytes of each text; ``table`` keeps what was worked out before."""
+    ``known_grams`` lists all byte sequences of the texts, ascending, and ``table`` holds most of their scores.
+    """
     grams, starts = byte_grams(texts)
-    slots, known = table.find(grams)
-    if not known.all():
-        new = np.unique(grams[~known])
-        table.settle(new)
-        place, held = table.find(new)
-        table.values[place[held]] = tree.log10(new[held])
-        slots, known = table.find(grams)
+    slots, held = table.find(grams)
     value = table.values[slots]
-    if not known.all():
-        others, at = np.unique(grams[~known], return_inverse=True)
-        value[~known] = tree.log10(others)[at]
+    value[~held] = known_scores[np.searchsorted(known_grams, grams[~held])]
     return np.add.reduceat(value, starts), np.diff(starts, append=len(grams))
 
 
-STRIPS = (
-    "strip bigint, doc_ids array<bigint>, sizes array<bigint>, scores array<double>, bytes array<bigint>, words binary, "
-    "vocabulary array<bigint>, learned array<bigint>"
-)
+SPREAD = 1_000_003  # a prime: its remainders depend on all bytes of a sequence
+BUCKET_BYTES = 32 << 20
+STRIPS = "strip bigint, doc_ids array<bigint>, texts array<binary>, vocabulary array<bigint>, learned array<bigint>, grams array<binary>"
 SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, n_bytes bigint"
 )
 
 
+def answer(asked: pa.Table, scored: pa.Table) -> pa.Table:
+    """For each strip's list of byte sequences in a bucket, the list of their scores."""
+    grams = scored.column("gram").to_numpy()
+    order = np.argsort(grams)
+    grams, scores = grams[order], scored.column("score").to_numpy()[order].astype("<f4")
+    found = [scores[np.searchsorted(grams, np.frombuffer(x.as_py(), "<i8"))].tobytes() for x in asked.column("grams")]
+    return pa.table({"strip": asked.column("strip"), "grams": asked.column("grams"), "scores": pa.array(found, pa.binary())})
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Log10 probabilities of every text of ``docs``, learned from the rows where ``learn`` holds.
 
@@ -136,36 +170,43 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    counted = rows.where("learn").select("doc_id", "text").mapInArrow(count_grams, "gram bigint, n bigint")
-    tree = spark.sparkContext.broadcast(fit(counted.groupBy("gram").agg(F.sum("n").alias("n"))))
+    path_of_grams = work_dir(spark, "byte-counts")
+    rows.mapInArrow(count_grams, "gram bigint, n bigint, met bigint").groupBy("gram").agg(
+        F.sum("n").alias("n"), F.sum("met").alias("met")).write.parquet(path_of_grams)
+    grams = spark.read.parquet(path_of_grams)
+    buckets = 1 + (grams.agg(F.sum("met")).first()[0] or 0) // BUCKET_BYTES
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strip = TaskContext.get().partitionId() << 32
-        table, hashes = GramTable(), word_hashes()
-        flagged = (pa.RecordBatch.from_arrays(
-            [pa.StructArray.from_arrays([b.column("doc_id"), b.column("learn")], ["id", "learn"]), b.column("text")], ["doc_id", "text"]
-        ) for b in batches)
-        for ids, texts in strips(flagged, 8 << 20):
+        hashes = word_hashes()
+        for ids, texts in strips(flagged(batches), 8 << 20):
             words = [text.lower().split() for text in texts]
-            scores, n_bytes = zip(*(text_scores(part, table, tree.value) for part in slices(words)))
             sizes = np.array([len(w) + 1 for w in words])
             tokens = np.fromiter((hashes[w] for part in words for w in (*part, END)), np.uint64, int(sizes.sum()))
             hashes.trim()
             vocabulary, number = np.unique(tokens, return_inverse=True)
             taught = np.repeat(np.array([x["learn"] for x in ids]), sizes)
+            own = GramTable().distinct(words).astype("<i8")
+            bucket = own % SPREAD % buckets
+            order = np.argsort(bucket, kind="stable")
+            parts = np.split(own[order], np.searchsorted(bucket[order], np.arange(1, buckets)))
             row = [
-                strip, [x["id"] for x in ids], sizes, np.concatenate(scores), np.concatenate(n_bytes),
-                number.astype("<u4").tobytes(), vocabulary.view(np.int64), np.bincount(number[taught], minlength=len(vocabulary)),
+                strip, [x["id"] for x in ids], [b" ".join(w) for w in words], vocabulary.view(np.int64),
+                np.bincount(number[taught], minlength=len(vocabulary)), [part.tobytes() for part in parts],
             ]
-            numbers = pa.list_(pa.int64())
-            kinds = [pa.int64(), numbers, numbers, pa.list_(pa.float64()), numbers, pa.binary(), numbers, numbers]
+            numbers, texts_kind = pa.list_(pa.int64()), pa.list_(pa.binary())
+            kinds = [pa.int64(), numbers, texts_kind, numbers, numbers, texts_kind]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x], kind) for x, kind in zip(row, kinds)], [c.split()[0] for c in STRIPS.split(", ")]
             )
             strip += 1
 
-    path_of_strips = work_dir(spark, "scored-strips")
-    rows.mapInArrow(score, STRIPS).write.option("compression", "zstd").parquet(path_of_strips)
+    path_of_strips = work_dir(spark, "strips")
+    rows.mapInArrow(cut, STRIPS).write.option("compression", "zstd").parquet(path_of_strips)
+
+    asked = spark.read.parquet(path_of_strips).select("strip", F.posexplode("grams").alias("bucket", "grams")).where(F.length("grams") > 0)
+    scored = predictions(grams.select("gram", "n")).withColumn("bucket", (F.col("gram") % SPREAD % buckets).cast("int"))
+    answers = asked.groupBy("bucket").cogroup(scored.groupBy("bucket")).applyInArrow(answer, "strip bigint, grams binary, scores binary")
 
     listed = spark.read.parquet(path_of_strips).select("strip", F.explode(F.arrays_zip("vocabulary", "learned")).alias("w")).select(
         "strip", F.col("w.vocabulary").alias("word"), F.col("w.learned").alias("n")
@@ -175,17 +216,33 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     counts = spark.read.parquet(path)
     total, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
 
-    def yardstick(strip: pa.Table, own: pa.Table) -> pa.Table:
-        ids, sizes, scores, n_bytes = (strip.column(c).combine_chunks().values for c in ("doc_ids", "sizes", "scores", "bytes"))
-        order = np.argsort(own.column("word").to_numpy().view(np.uint64))
-        count = own.column("n").to_numpy()[order][np.frombuffer(strip.column("words")[0].as_py(), "<u4")]
-        tokens = sizes.to_numpy()
+    def score(strip: pa.Table, own: pa.Table) -> pa.Table:
+        texts = [text.as_py().split() for text in strip.column("texts").combine_chunks().values]
+        of_words = own.filter(own.column("word").is_valid())
+        of_bytes = own.filter(own.column("grams").is_valid())
+        word = of_words.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(word)
+        tokens = np.array([len(words) + 1 for words in texts])
         starts = np.cumsum(tokens) - tokens
+        hashes = word_hashes()
+        hashed = np.fromiter((hashes[w] for words in texts for w in (*words, END)), np.uint64, int(tokens.sum()))
+        count = of_words.column("n").to_numpy()[order][np.searchsorted(word[order], hashed)]
         base = np.add.reduceat(np.log10(count + 1.0), starts) - tokens * math.log10(total + distinct + 1)
         known = np.add.reduceat((count > 0).astype(np.int64), starts)
-        columns = [ids, sizes, pa.array(known), pa.array(np.full(len(tokens), total)), pa.array(base), scores, n_bytes]
+
+        grams, scores = (np.frombuffer(b"".join(of_bytes.column(c).to_pylist()), kind) for c, kind in (("grams", "<u8"), ("scores", "<f4")))
+        order = np.argsort(grams)
+        grams, scores = grams[order], scores[order].astype(float)
+        table = GramTable()
+        table.settle(grams)
+        slots, held = table.find(grams)
+        table.values[slots[held]] = scores[held]
+        score, n_bytes = (np.concatenate(x) for x in zip(*(text_scores(part, table, grams, scores) for part in slices(texts))))
+        ids = strip.column("doc_ids").combine_chunks().values
+        columns = [ids, *map(pa.array, (tokens, known, np.full(len(tokens), total), base, score, n_bytes))]
         return pa.Table.from_arrays(columns, [c.split()[0] for c in SCORES.split(", ")])
 
-    own = listed.select("strip", "word").join(counts, "word")
-    texts = spark.read.parquet(path_of_strips).drop("vocabulary", "learned")
-    return texts.groupBy("strip").cogroup(own.groupBy("strip")).applyInArrow(yardstick, SCORES)
+    own = listed.select("strip", "word").join(counts, "word").select("strip", "word", "n")
+    own = own.unionByName(answers, allowMissingColumns=True)
+    texts = spark.read.parquet(path_of_strips).select("strip", "doc_ids", "texts")
+    return texts.groupBy("strip").cogroup(own.groupBy("strip")).applyInArrow(score, SCORES)

@@ -10,10 +10,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from rulecraft.llm import fingerprints, language_model, mixing, near_duplicates, quality, sharding, toxicity
-from rulecraft.llm.context_tree import fit
+from rulecraft.llm.context_tree import predictions
 from rulecraft.llm.shingles import word_hashes
 from tests.llm.conftest import COLUMNS, odd_texts, prose
 
@@ -174,11 +175,24 @@ def test_byte_model_is_a_distribution(spark):
     text = prose(5, 400).encode()
     grams, _ = language_model.byte_grams([text.split()])
     counts = Counter(grams.tolist())
-
-    tree = fit(spark.createDataFrame(list(counts.items()), "gram bigint, n bigint"))
-    for gram in (int(grams[100]), int(grams[7]), 123456789):
-        every = np.arange(256, dtype=np.uint64) | np.uint64(gram >> 8 << 8)
-        assert (10 ** tree.log10(every)).sum() == pytest.approx(1, abs=1e-5)
+    contexts = [int(gram) >> 8 << 8 for gram in (grams[100], grams[7], 123456789)]
+    for context in contexts:
+        counts.update({context | byte: 0 for byte in range(256)})
+    found = predictions(spark.createDataFrame(list(counts.items()), "gram bigint, n bigint")).collect()
+    assert len(found) == len(counts)
+    score = {r["gram"]: r["score"] for r in found}
+    for context in contexts:
+        assert sum(10 ** score[context | byte] for byte in range(256)) == pytest.approx(1, abs=1e-5)
+
+
+def test_no_task_gets_the_whole_byte_model(table, monkeypatch):
+    def broadcast(*_):
+        raise AssertionError("the model grows with the corpus")
+
+    monkeypatch.setattr(SparkContext, "broadcast", broadcast)
+    found = language_model.score_texts(table([(1, "once seen"), (2, "once seen"), (3, "qzjx vwkp")]), F.col("doc_id") == 1).collect()
+    score = {r["doc_id"]: r["score"] for r in found}
+    assert score[1] == score[2] > score[3]
 
 
 def test_mixture_meets_its_targets(table):
