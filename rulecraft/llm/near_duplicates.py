@@ -10,7 +10,9 @@ distance therefore meet.
 A large family of copies meets in the same keys, so its pairs are never listed.  Each set
 is first compared with the smallest id of each key, on the full sets; that links most of a
 family.  Members of a family that are still apart are then compared with the rest of it, block
-by block, as products of matrices that say which set holds which shingle.
+by block, as products of matrices that say which set holds which shingle.  Sets that share
+a key but belong to different families, because they are unlike the key's smallest id, are
+compared in the same way within the key.
 
 Defined cases: texts without words, or null, are linked with nothing; equal sets are one
 class from the start; rows that share an id count as one document; rows without an id
@@ -116,16 +118,19 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # One row per distinct set, and where two or more share a key, the key's first set.
     members = named.join(classes, "digest").where("doc_id = node").select("node", F.explode("keys").alias("key"))
     first = members.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    star = _written(members.join(first, "key").where("a < node").select("a", F.col("node").alias("b")).distinct(), "candidates")
+    shared = _written(members.join(first, "key").where("a < node").select("key", "a", F.col("node").alias("b")), "shared-keys")
+    star = _written(shared.select("a", "b").distinct(), "candidates")
 
     met = _written(star.select(F.col("a").alias("node")).union(star.select("b")).distinct(), "met")
     sets = _written(_full_sets(docs, met, width), "sets")
     pairs = _written(_compared(star, sets, percent), "compared")
     links = pairs.where("linked").select("a", "b")
-    near = connected_components(links)
-    more = _written(_within_families(sets, near, connected_components(pairs), percent), "links")
-    if not more.isEmpty():
-        near = connected_components(links.unionByName(more))
+    near, families = connected_components(links), connected_components(pairs)
+    for groups in (families, _apart_within_keys(shared, families)):
+        more = _written(_within_families(sets, near, groups, percent), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            near = connected_components(links)
 
     merged = classes.join(near, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     return rows.join(merged, "digest", "left").select(
@@ -194,6 +199,20 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _apart_within_keys(shared: DataFrame, families: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the key, of the sets of each key that belong to different families.
+
+    A key's smallest id has met all others and is left out.  Of keys with the same sets one is enough.
+    """
+    placed = shared.join(families, F.col("b") == F.col("node"), "left").select(
+        "key", F.col("b").alias("node"), F.coalesce("component", "b").alias("family")
+    )
+    apart = placed.groupBy("key").agg(
+        F.min("family").alias("low"), F.max("family").alias("high"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all")
+    ).where("low < high")
+    return placed.join(apart.groupBy("n", "all").agg(F.min("key").alias("key")), "key").select("node", F.col("key").alias("component"))
+
+
 def _within_families(sets: DataFrame, near: DataFrame, families: DataFrame, percent: int, block: int = 512) -> DataFrame:
     """Links between members of a family that ``near`` leaves in different components.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rulecraft.llm import fingerprints, language_model, mixing, near_duplicates, quality, sharding, toxicity
 from rulecraft.llm.context_tree import predictions
-from rulecraft.llm.shingles import word_hashes
+from rulecraft.llm.shingles import MinHasher, shingle_set, word_hashes
 from tests.llm.conftest import COLUMNS, odd_texts, prose
 
 
@@ -132,6 +132,18 @@ def test_near_duplicates_equal_all_pairs(table):
     assert near_duplicates.group_documents(table([])).count() == 0
 
 
+def test_near_duplicates_meet_behind_unlike_smaller_ids(table):
+    words = [f"w{k}" for k in range(200)]
+    near = [" ".join(words), " ".join(words[:-1])]
+    # For each chunk of the signature, a text of just the words that decide it takes the chunk's keys.
+    hasher, hashes = MinHasher(near_duplicates.CHUNKS * near_duplicates.CHUNK), word_hashes()
+    one = [hasher.signature(shingle_set(w.encode(), 1, hashes)) for w in words]
+    deciding = np.argmin(one, axis=0).reshape(near_duplicates.CHUNKS, -1)
+    rows = [(k, " ".join(words[w] for w in chunk)) for k, chunk in enumerate(deciding)] + [(100, near[0]), (101, near[1])]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.group_documents(table(rows), width=1).collect()}
+    assert found == {k: k for k in range(10)} | {100: 100, 101: 100}
+
+
 def test_toxicity_is_learned_and_located(table):
     # Made up for the test: the insult "blurgh" marks toxic documents.
     texts = [prose(k, 100) + (" You blurgh kato. " + prose(k + 500, 30) if k % 4 == 0 else "") for k in range(400)]
