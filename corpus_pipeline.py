@@ -34,11 +34,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents so that good ones make up more of the tokens; every one is used at least once."""
+    """Repeat documents so that good ones make up 95 % of the tokens; every one is used at least once.
+
+    The corpus grows as far as that takes.
+    """
     mixture = jobs.domain_classifier(spark, docs, data_dir)
     mixture.low = 1.0
     table = mixing.domain_table(docs, mixture)
-    return mixing.repeat_documents(docs, mixing.fit_rates(table, mixture, {"good": 0.95, "poor": 0.04, "toxic": 0.01}, growth=1.2))
+    return mixing.repeat_documents(docs, mixing.fit_rates(table, mixture, {"good": 0.95, "poor": 0.04, "toxic": 0.01}, growth=None))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

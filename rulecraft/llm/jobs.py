@@ -103,10 +103,14 @@ def label_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> mixing.Mixture:
-    """A classifier of ``docs`` by domain, fitted to at most 1000 labelled documents of each."""
+    """A classifier of ``docs`` by domain, fitted to at most 1000 labelled documents of each.
+
+    ``docs`` may be what is left of the ``documents`` table: the classifier learns from the whole
+    table, and how common each domain is from the labels of ``docs``.
+    """
     labels = label_domains(spark, data_dir)
-    texts, domains = labelled.sample(docs, labels, "domain", DOMAINS, per_class=1000)
-    known = {row["domain"]: row["count"] for row in labels.groupBy("domain").count().collect()}
+    texts, domains = labelled.sample(_documents(spark, data_dir), labels, "domain", DOMAINS, per_class=1000)
+    known = {row["domain"]: row["count"] for row in labels.join(docs, "doc_id", "left_semi").groupBy("domain").count().collect()}
     return mixing.Mixture(DOMAINS, mixing.fit_classifier(texts, domains, DOMAINS)).with_shares(
         [domains.count(name) for name in DOMAINS], [known.get(name, 0) for name in DOMAINS]
     )

@@ -12,14 +12,15 @@ follows from its own probabilities and the list of steps, so no rate is ever sto
 
 Defined cases: a null or empty text has no tokens and its rate changes nothing; equal texts
 get equal rates; targets that rates within their limits cannot reach are met as nearly as
-possible.
+possible, which is logged as a warning.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 from rulecraft.llm.words import WordCache
 from rulecraft.session import work_dir
 
+logger = logging.getLogger(__name__)
+
 BUCKETS = 4096
 EXTRA = 3  # constant, share of distinct words, length
 RATES = "tokens bigint, domains array<double>, rate double"
@@ -71,6 +74,7 @@ class Mixture:
     low: float = 0.0
     high: float = 4.0
     steps: list[np.ndarray] = field(default_factory=list)
+    reached: dict[str, float] = field(default_factory=dict)  # each domain's share of the tokens that the rates give
 
     def with_shares(self, sampled: list[int], known: list[int]) -> Mixture:
         """Correct a classifier fitted to ``sampled`` rows per domain for how common domains are among ``known`` rows."""
@@ -144,11 +148,12 @@ def rates_of(domains: Column, mixture: Mixture) -> Column:
     return rate(domains)
 
 
-def fit_rates(table: DataFrame, mixture: Mixture, shares: dict[str, float], growth: float = 1.0,
+def fit_rates(table: DataFrame, mixture: Mixture, shares: dict[str, float], growth: float | None = 1.0,
               tolerance: float = 1e-3, most_steps: int = 15) -> Mixture:
     """Find the steps after which expected tokens per domain are ``shares`` of ``growth`` times the corpus.
 
-    ``table`` holds ``tokens`` and ``domains`` (see ``domain_table``).
+    ``table`` holds ``tokens`` and ``domains`` (see ``domain_table``).  Without ``growth``, the corpus
+    grows as far as it must for every rate to be ``mixture.low`` or more, and ``high`` follows.
     """
     n = len(mixture.domains)
     at = lambda k: F.col("domains")[k]
@@ -158,7 +163,16 @@ def fit_rates(table: DataFrame, mixture: Mixture, shares: dict[str, float], grow
         return mixture
     curve = np.array(moments[1:]).reshape(n, n) / total
     curve += 1e-6 * np.eye(n)
-    wanted = growth * np.array([shares.get(d, 0.0) for d in mixture.domains])
+    share = np.array([shares.get(d, 0.0) for d in mixture.domains])
+    if growth is None:
+        # Rates of growth * (use @ probabilities) meet the targets, and lie between the least and the largest use.
+        use = np.linalg.solve(curve, share)
+        if use.min() > 0:
+            growth = max(1.0, mixture.low / use.min())
+        else:
+            growth = max(1.0, mixture.low * max(t / s for t, s in zip(curve.sum(axis=1), share) if s > 0))
+        mixture = replace(mixture, high=max(mixture.high, growth * use.max()))
+    wanted = growth * share
 
     def reached(trial: Mixture) -> np.ndarray:
         """Expected tokens per domain, as shares of the corpus."""
@@ -178,6 +192,10 @@ def fit_rates(table: DataFrame, mixture: Mixture, shares: dict[str, float], grow
             mixture, miss = trial, after
         else:
             size /= 2
+    got = miss + wanted
+    mixture = replace(mixture, reached=dict(zip(mixture.domains, (got / max(got.sum(), 1e-12)).tolist())))
+    report = logger.info if np.abs(miss).max() < tolerance else logger.warning
+    report("tokens by domain, as shares of the corpus: reached %s, wanted %s", *(dict(zip(mixture.domains, x.round(4).tolist())) for x in (got, wanted)))
     return mixture
 
 

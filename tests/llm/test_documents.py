@@ -221,6 +221,10 @@ def test_mixture_meets_its_targets(table):
     total = sum(r["tokens"] for r in rated)
     for k in range(2):
         assert sum(r["tokens"] * r["rate"] * r["domains"][k] for r in rated) / total == pytest.approx(0.5, abs=0.01)
+    table_of_domains = mixing.domain_table(docs, mixture)
+    grown = mixing.fit_rates(table_of_domains, mixing.Mixture(names, weights, low=1.0), {"plain": 0.95, "marked": 0.05}, growth=None)
+    assert grown.reached == pytest.approx({"plain": 0.95, "marked": 0.05}, abs=0.002)
+    assert table_of_domains.agg(F.min(mixing.rates_of(F.col("domains"), grown))).first()[0] >= 1
     mixture.low = 1.0
     repeated = mixing.repeat_documents(docs, mixture)
     assert repeated.columns == docs.columns and repeated.select("doc_id").distinct().count() == 402
