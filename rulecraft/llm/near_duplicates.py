@@ -141,11 +141,14 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def keep_first(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its group, with all their columns as they were.
 
-    Rows without an id stay.
+    Rows that repeat both id and text stay once, rows without an id all stay.
     """
     groups = group_documents(docs, width, percent)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti")
+    name = "row without an id"
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn(name, own).dropDuplicates(["doc_id", "text", name]).select(*docs.columns)
 
 
 FILTER_BITS = 24

@@ -132,6 +132,12 @@ def test_near_duplicates_equal_all_pairs(table):
     assert near_duplicates.group_documents(table([])).count() == 0
 
 
+def test_repeated_rows_stay_once(table):
+    rows = [(1, "one two"), (1, "one two"), (2, "one two"), (3, None), (3, None), (None, "four"), (None, "four")]
+    kept = [r["doc_id"] for r in near_duplicates.keep_first(table(rows)).collect()]
+    assert Counter(kept) == {1: 1, 3: 1, None: 2}
+
+
 def test_near_duplicates_meet_behind_unlike_smaller_ids(table):
     words = [f"w{k}" for k in range(200)]
     near = [" ".join(words), " ".join(words[:-1])]
