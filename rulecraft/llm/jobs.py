@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulecraft.llm import fingerprints, labelled, language_model, mixing, near_duplicates, packing, quality, sharding, token_counts, token_files, toxicity
+from rulecraft.llm import fingerprints, labelled, language_model, mixing, near_duplicates, packing, passages, quality, sharding, token_counts, token_files, toxicity
 from rulecraft.session import work_dir
 
 
@@ -39,6 +39,16 @@ def labelled_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def labelled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model fitted to two thirds of the quality labels."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = passages.fit(*passages.labelled_bags(docs, _labels(spark, data_dir).where(~held_out), "quality", per_class=1000))
+    return passages.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "start", "stop", "weight"
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 85 % of their three-word shingles."""
     groups = near_duplicates.group_documents(_documents(spark, data_dir), width=3, percent=85)
