@@ -14,10 +14,11 @@ ones too.  Itemsets are counted exactly:
    ``groupBy``.  Map-side partial aggregation collapses hot itemsets before
    the shuffle, so one very common item does not land in one task.
 
-Subsets of at most three items are built directly, whatever the width.  Without
-such a limit the enumeration is exponential in the pruned basket width, so when a
-basket is wider than ``max_width``, itemsets are built level by level instead, each
-from the frequent ones that are one item smaller.
+Enumeration is exponential in the pruned basket width.  Where a basket is wider than
+``max_width``, itemsets are grown on projected baskets instead: for each frequent itemset,
+only what follows it in the baskets that hold it is kept, only as far as it is frequent there,
+and equal remainders are counted together.  That costs about as much as the frequent itemsets
+that baskets hold, not as all their subsets.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from rulecraft.sources.sinks import write_table
 
 # Frequent-item tables up to this many rows are broadcast for pruning.
 BROADCAST_ITEM_ROWS = 200_000
-MAX_WIDTH = MASK_WIDTH
+MAX_WIDTH = 12
 # Subsets of up to this many items are built directly.
 SHORT = 3
 
@@ -114,31 +115,32 @@ def frequent_itemsets(
         else:
             pruned = sets.where(F.size("items") >= 2)
         if (max_length is None or max_length > SHORT) and stats["widest"] > max_width:
-            multi = _by_level(pruned, c, max_length)
+            multi = _by_projection(pruned, c, max_length)
         else:
-            multi = count_subsets(pruned, 2, max_length, max_width).where(F.col("freq") >= c)
+            multi = count_subsets(pruned, 2, max_length).where(F.col("freq") >= c)
         result = result.unionByName(multi)
     result = result.withColumn("support", F.col("freq").cast("double") / F.lit(float(n)))
     return result.select("items", F.col("size").cast("int"), F.col("freq").cast("bigint"), "support"), n
 
 
-def subset_rows(sets: DataFrame, low: int, max_length: int | None, max_width: int = MAX_WIDTH,
-                keep: list[str] | None = None) -> DataFrame:
-    """One row per (basket, subset of size low..max_length) as ``itemset``."""
+def subset_rows(sets: DataFrame, low: int, max_length: int | None, keep: list[str] | None = None) -> DataFrame:
+    """One row per (basket, subset of size low..max_length) as ``itemset``.
+
+    With ``max_length``, baskets may have any width: no longer subset is ever made.  Without it,
+    all subsets of a basket are listed, so one of more than ``MASK_WIDTH`` items fails the job.
+    """
     keep = keep or []
-    if max_length is not None and max_length <= SHORT:
+    if max_length is None:
+        too_wide = F.concat(F.lit(f"all subsets wanted of a basket wider than {MASK_WIDTH} items: "), F.size("items").cast("string"))
+        guarded = F.when(F.size("items") > MASK_WIDTH, F.raise_error(too_wide)).otherwise(F.col("items"))
+        masks = sets.select(*keep, guarded.alias("items")).select(*keep, "items", F.explode(mask_sequence(F.size("items"))).alias("mask"))
+        return masks.where(mask_in_range(F.col("mask"), low)).select(*keep, subset_by_mask(F.col("items"), F.col("mask")).alias("itemset"))
+    if max_length <= SHORT:
         return _short_subsets(sets, low, max_length, keep)
-    width_checked = F.when(
-        F.size("items") > max_width,
-        F.raise_error(F.concat(F.lit(f"basket wider than {max_width} items after pruning: "),
-                               F.size("items").cast("string"))),
-    ).otherwise(F.col("items"))
-    guarded = sets.select(*keep, width_checked.alias("items"))
-    high = F.size("items") if max_length is None else F.least(F.lit(max_length), F.size("items"))
-    masks = guarded.select(*keep, "items", F.explode(mask_sequence(F.size("items"))).alias("mask"))
-    return masks.where(mask_in_range(F.col("mask"), low, high)).select(
-        *keep, subset_by_mask(F.col("items"), F.col("mask")).alias("itemset")
-    )
+    empty = F.array().cast("array<string>")
+    subsets = F.aggregate("items", F.array(empty), lambda found, item: F.concat(found, F.transform(
+        F.filter(found, lambda x: F.size(x) < max_length), lambda x: F.concat(x, F.array(item)))))
+    return sets.select(*keep, F.explode(subsets).alias("itemset")).where(F.size("itemset") >= low)
 
 
 def _extended(rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -159,26 +161,36 @@ def _short_subsets(sets: DataFrame, low: int, max_length: int, keep: list[str])
     return reduce(DataFrame.unionByName, levels)
 
 
-def _by_level(sets: DataFrame, least: int, max_length: int | None) -> DataFrame:
-    """Itemsets of two items and more that ``least`` baskets hold, each level from the one below."""
+def _by_projection(sets: DataFrame, least: int, max_length: int | None) -> DataFrame:
+    """Itemsets of two items and more that ``least`` baskets hold, grown item by item.
+
+    Each row stands for ``n`` baskets that hold ``itemset`` and then the items of ``rest``.
+    """
     spark = sets.sparkSession
-    keyed = sets.select("items", F.array().cast("array<string>").alias("itemset"), F.lit(0).alias("last"))
-    rows, levels, length = _extended(keyed, []), [], 1
+    empty = F.array().cast("array<string>")
+    rows = sets.groupBy(F.col("items").alias("rest")).agg(F.count(F.lit(1)).alias("n")).withColumn("itemset", empty)
+    levels, length = [], 0
     while max_length is None or length < max_length:
         length += 1
-        path = work_dir(spark, "itemset-level")
-        rows = write_table(_extended(rows, []), f"{path}/rows")
-        counted = rows.groupBy(F.col("itemset").alias("items")).agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least)
-        counted = write_table(counted.withColumn("size", F.size("items")), f"{path}/counts")
-        if counted.isEmpty():
+        path = work_dir(spark, "projected-baskets")
+        rows = write_table(rows, f"{path}/rows")
+        longer = rows.select("itemset", F.explode("rest").alias("item"), "n").groupBy("itemset", "item").agg(F.sum("n").alias("freq"))
+        longer = write_table(longer.where(F.col("freq") >= least), f"{path}/counts")
+        if longer.isEmpty():
             break
-        levels.append(counted)
-        rows = rows.join(counted.select(F.col("items").alias("itemset")), "itemset", "left_semi")
+        if length > 1:
+            levels.append(longer.select(F.concat("itemset", F.array("item")).alias("items"), "freq", F.lit(length).alias("size")))
+        if length > 1:  # the baskets hold frequent items only
+            frequent = longer.groupBy("itemset").agg(F.collect_list("item").alias("frequent"))
+            rows = rows.join(frequent, "itemset").select("itemset", F.array_intersect("rest", "frequent").alias("rest"), "n")
+        rows = rows.select("itemset", "rest", "n", F.posexplode("rest").alias("at", "item")).where(F.col("at") < F.size("rest") - 1).select(
+            F.concat("itemset", F.array("item")).alias("itemset"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"), "n",
+        ).groupBy("itemset", "rest").agg(F.sum("n").alias("n"))
     return reduce(DataFrame.unionByName, levels, spark.createDataFrame([], "items array<string>, freq bigint, size int"))
 
 
-def count_subsets(sets: DataFrame, low: int, max_length: int | None, max_width: int = MAX_WIDTH) -> DataFrame:
-    rows = subset_rows(sets, low, max_length, max_width)
+def count_subsets(sets: DataFrame, low: int, max_length: int | None) -> DataFrame:
+    rows = subset_rows(sets, low, max_length)
     return rows.groupBy(F.col("itemset").alias("items")).agg(F.count(F.lit(1)).alias("freq")).withColumn(
         "size", F.size("items")
     )

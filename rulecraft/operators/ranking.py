@@ -1,22 +1,24 @@
-"""Dense positions and per-group ranks that never put one group in one task.
-
-A window ``partitionBy(key).orderBy(...)`` sends every row of a key to one
-task, so a hot key (one antecedent, one species) becomes one huge sort.  Here
-the rows are range-partitioned on the full sort key instead, which splits a
-hot key across many partitions.  The sorted result is checkpointed, so its
-partitions are fixed; per-partition row counts (one row per partition) give
-offsets, and offset plus row-in-partition is the global position.  A rank
-within a group is the position minus the group's first position, the latter
-found by a partially aggregated ``min``.
+"""Dense positions and per-group ranks that never put one large group in one task.
+
+For positions, rows are range-partitioned on the full sort key.  The sorted result is
+checkpointed, so its partitions are fixed; per-partition row counts (one row per partition)
+give offsets, and offset plus row-in-partition is the position.
+
+Ranks within groups come from a window, which sends each group to one task.  Groups too large
+for that are counted first.  There can only be a few of them, and their rows are ranked by
+position instead, so every row is shuffled once and a large group is spread over many tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulecraft.session import checkpoint_dir, shuffle_partitions
+from rulecraft.session import checkpoint_dir, shuffle_partitions, work_dir
+from rulecraft.sources.sinks import write_table
 
 _PID = "__pid"
 _ROW = "__row"
@@ -61,28 +63,36 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     return out.drop(_PID, _ROW, "__first", "__offset")
 
 
-def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank",
+                large: int = 1_000_000) -> DataFrame:
     """Add ``name``: 1-based row number within each group under ``order``.
 
-    Equivalent to ``row_number().over(Window.partitionBy(group).orderBy(order))``
-    but safe when a single group holds a large share of the rows.
+    Groups of more than ``large`` rows, and more than a thousandth of all rows, are ranked by
+    position.  There are at most a thousand of them, so each join with them is a broadcast.
     """
+    spark = df.sparkSession
+    rows = write_table(df, work_dir(spark, "ranking"))
+    in_window = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)).cast("bigint")
+    total = rows.count()
+    limit = max(large, total // 1000)
+    if total <= limit:
+        return rows.withColumn(name, in_window)
+    heavy = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > limit).select(*group_cols)
+    heavy = write_table(heavy, work_dir(spark, "large-groups"))
+    if heavy.isEmpty():
+        return rows.withColumn(name, in_window)
+    among = _null_safe_keys(rows, heavy, group_cols)
     pos = "__gpos"
-    positioned = global_position(df, [F.col(c).asc() for c in group_cols] + list(order), pos)
-    firsts = positioned.groupBy(*group_cols).agg(F.min(pos).alias("__gfirst"))
-    joined = positioned.join(firsts, _null_safe_keys(positioned, firsts, group_cols))
-    for c in group_cols:
-        joined = joined.drop(firsts[c])
-    ranked = joined.withColumn(name, (F.col(pos) - F.col("__gfirst") + 1).cast("bigint"))
-    return ranked.select(*df.columns, name)
+    spread = global_position(rows.join(F.broadcast(heavy), among, "left_semi"), [F.col(c).asc() for c in group_cols] + list(order), pos)
+    same = [f"__group{k}" for k in range(len(group_cols))]
+    firsts = spread.groupBy(*(F.col(c).alias(g) for c, g in zip(group_cols, same))).agg(F.min(pos).alias("__gfirst"))
+    alike = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(g)) for c, g in zip(group_cols, same)])
+    ranked = spread.join(F.broadcast(firsts), alike).withColumn(name, (F.col(pos) - F.col("__gfirst") + 1).cast("bigint")).select(*df.columns, name)
+    return rows.join(F.broadcast(heavy), among, "left_anti").withColumn(name, in_window).unionByName(ranked)
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+    return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
 def top_k_within(df: DataFrame, group_cols: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulecraft.functions.items import mask_sequence, subset_by_mask
 from rulecraft.operators import logs as L
 from rulecraft.operators import mining
 from rulecraft.operators import recommend as Rec
@@ -121,13 +120,13 @@ def subset_rule_predictions(spark: SparkSession, data_dir: str, min_confidence:
     rules = R.filter_by_confidence(PP.paste_rules(spark, data_dir), min_confidence).select(
         "antecedents", "consequents")
     # (antecedent, named item) pairs, distinct: bounded by the item vocabulary per antecedent.
-    by_antecedent = rules.select("antecedents", F.explode("consequents").alias("item")).distinct()
+    by_antecedent = write_table(rules.select("antecedents", F.explode("consequents").alias("item")).distinct(),
+                                work_dir(spark, "rules-by-antecedent"))
+    longest = by_antecedent.agg(F.max(F.size("antecedents"))).first()[0] or 1
     teams = L.team_sets(tables.match_logs(spark, data_dir)).select("log_id", "side", "species_set")
-    guarded = F.when(F.size("species_set") > mining.MAX_WIDTH,
-                     F.raise_error(F.lit("team wider than the subset limit"))).otherwise(F.col("species_set"))
-    subsets = teams.select("log_id", "side", guarded.alias("s")).select(
-        "log_id", "side", "s", F.explode(mask_sequence(F.size("s"))).alias("mask")).select(
-        "log_id", "side", subset_by_mask(F.col("s"), F.col("mask")).alias("antecedents"))
+    # No antecedent is longer, so wide teams need no more subsets than that.
+    subsets = mining.subset_rows(teams.withColumnRenamed("species_set", "items"), 1, longest, ["log_id", "side"]).withColumnRenamed(
+        "itemset", "antecedents")
     hits = subsets.join(by_antecedent, "antecedents").groupBy("log_id", "side").agg(
         F.collect_set("item").alias("named"))
     joined = teams.join(hits, ["log_id", "side"], "left")

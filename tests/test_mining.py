@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from rulecraft.operators import mining
+from rulecraft.operators import mining, ranking
 from rulecraft.operators import rules as R
 
 BASKETS = [
@@ -144,3 +146,41 @@ def test_min_count_reads_support_as_exact_decimal():
     assert mining.min_count(1001, 0.001) == 2
     assert mining.min_count(3, 0.1) == 1
     assert mining.min_count(10, 0.3) == 3
+
+
+@pytest.mark.parametrize("support", [0.2, 0.5])
+def test_wide_baskets_equal_an_enumeration(spark, support):
+    draw = random.Random(11)
+    rows = [(k, sorted(draw.sample([f"i{n:02}" for n in range(14)], draw.randint(0, 14)))) for k in range(40)]
+    rows += [(100 + k, [f"i{n:02}" for n in range(14)]) for k in range(5)]
+    found, n = mining.frequent_itemsets(spark.createDataFrame(rows, "id int, items array<string>"), support, ["id"])
+    count = Counter(c for _, items in rows for k in range(1, len(items) + 1) for c in combinations(items, k))
+    assert {(tuple(r["items"]), r["size"], r["freq"]) for r in found.collect()} == {
+        (items, len(items), freq) for items, freq in count.items() if freq >= support * n}
+
+
+def test_equal_wide_baskets_cost_one_basket(spark):
+    """Twenty-four items that few baskets share: only what is frequent is ever listed."""
+    wide = [f"w{n:02}" for n in range(24)]
+    rows = [(k, wide[k % 20 : k % 20 + 4] + [f"r{k}-{n}" for n in range(20)]) for k in range(400)]
+    found, _ = mining.frequent_itemsets(spark.createDataFrame(rows, "id int, items array<string>"), 0.04, ["id"])
+    assert found.agg(F.max("size")).first()[0] == 4
+
+
+def test_subsets_of_a_wide_basket(spark):
+    items = [f"i{n:02}" for n in range(26)]
+    found = mining.subset_rows(spark.createDataFrame([(1, items)], "id int, items array<string>"), 4, 4, ["id"])
+    assert {tuple(r["itemset"]) for r in found.collect()} == set(combinations(items, 4))
+
+
+@pytest.mark.parametrize("large", [1, 10, 10**6])
+def test_ranks_do_not_depend_on_what_counts_as_large(spark, large):
+    draw = random.Random(5)
+    rows = [(draw.choice(["a", "a", "a", "b", None]), k, f"x{k}") for k in draw.sample(range(5000), 3000)]
+    table = spark.createDataFrame(rows, "team string, value int, name string")
+    ranked = ranking.rank_within(table, ["team"], [F.col("value").desc()], large=large)
+    want = {}
+    for team in ("a", "b", None):
+        want |= {name: k for k, (_, _, name) in enumerate(sorted((r for r in rows if r[0] == team), key=lambda r: -r[1]), 1)}
+    assert ranked.columns == ["team", "value", "name", "rank"]
+    assert {r["name"]: r["rank"] for r in ranked.collect()} == want

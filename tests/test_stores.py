@@ -60,7 +60,7 @@ def test_wide_basket_yields_all_its_pairs(spark):
     assert n == 1 and {tuple(r["items"]) for r in found.where("size = 2").collect()} == set(combinations(items, 2))
 
 
-def test_wide_baskets_are_mined_by_level(spark):
+def test_itemsets_of_very_wide_baskets(spark):
     wide = [f"s{k:02}" for k in range(30)]
     rows = [(1, wide[:15] + ["x"]), (2, wide[15:] + ["x"]), (3, ["s00", "s01", "s02", "s03", "x"]), (4, wide)]
     baskets = spark.createDataFrame(rows, "id int, items array<string>")
