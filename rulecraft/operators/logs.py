@@ -70,14 +70,16 @@ def team_sets(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def members(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def members(logs: DataFrame, keep: tuple[str, ...] = (), empty_sides: bool = False) -> DataFrame:
     """One row per member of each non-null side of each distinct log.
 
-    Columns: log_id, side, slot (0-based), the member fields, plus ``keep``.
+    Columns: log_id, side, slot (0-based), the member fields, plus ``keep``.  With
+    ``empty_sides``, a side without members gives one row whose slot is null.
     """
+    listed = F.posexplode_outer if empty_sides else F.posexplode
     base = distinct_logs(logs, "p1", "p2", "p1team", "p2team", *keep)
     s = sides(base, None, keep)
-    return s.select("log_id", "side", *keep, F.posexplode("team").alias("slot", "m")).select(
+    return s.select("log_id", "side", *keep, listed("team").alias("slot", "m")).select(
         "log_id", "side", F.col("slot").cast("int").alias("slot"), *keep,
         "m.species", "m.item", "m.ability", "m.moves", "m.evs", "m.ivs",
     )

@@ -19,6 +19,8 @@ from rulecraft.operators.ranking import rank_within, top_k_within
 from rulecraft.schemas import MEMBER, MEMBER_BASKETS
 from rulecraft.session import work_dir
 from rulecraft.sources import shards, tables
+from rulecraft.sources.documents import read_json_document, write_json_document
+from rulecraft.sources.logs import read_match_log_files
 from rulecraft.sources.sinks import write_table
 from rulecraft.sources.vocabulary import number_tags, parse_vocabulary, vocabulary_for_join, write_vocabulary
 
@@ -79,24 +81,27 @@ class Encoding:
     members: DataFrame    # kept members with canonical moves as ``moves``
     variants: DataFrame   # variant key, first, uses, variant_id
     tokens: DataFrame     # members with variant_id and token
-    baskets: DataFrame    # log_id, side, items
+    sides: DataFrame      # log_id, side and file_name of all kept sides, empty ones too
+
+    @property
+    def baskets(self) -> DataFrame:
+        """log_id, side, items"""
+        return V.encode_baskets(self.tokens, self.sides.select("log_id", "side"))
 
 
 def encode(logs: DataFrame, vocab: DataFrame) -> Encoding:
     """Validate ``logs`` against ``vocab`` and encode kept members as variants."""
-    members = L.members(logs, keep=("file_name",))
-    # Problems, kept members, variants and tokens all derive from the
-    # canonical members: written down so the vocabulary join runs once.
-    canon = write_table(V.canonical_moves(members, vocab), f"{work_dir(logs.sparkSession, 'members')}/canonical")
+    # Everything below derives from the canonical members and their sides: written
+    # down so that copies of logs are removed, and moves looked up, once.
+    listed = V.canonical_moves(L.members(logs, keep=("file_name",), empty_sides=True), vocab)
+    listed = write_table(listed, f"{work_dir(logs.sparkSession, 'members')}/canonical")
+    canon = listed.where("slot is not null")
     problems = V.member_problems(canon)
     kept = V.kept_members(canon, problems).drop("moves").withColumnRenamed("canonical", "moves")
     variants = V.variant_table(kept)
     tokens = V.attach_variant_ids(kept, variants)
-    base = L.distinct_logs(logs, "p1", "p2", F.col("p1team.species").alias("p1team"),
-                           F.col("p2team.species").alias("p2team"))
-    sides = L.sides(base).join(problems.select("log_id").distinct(), "log_id", "left_anti")
-    baskets = V.encode_baskets(tokens, sides)
-    return Encoding(problems, kept, variants, tokens, baskets)
+    sides = listed.where("slot is null or slot = 0").select("log_id", "side", "file_name")
+    return Encoding(problems, kept, variants, tokens, V.kept_members(sides, problems))
 
 
 def team_encoding(spark: SparkSession, data_dir: str) -> Encoding:
@@ -128,6 +133,22 @@ def encode_team_variants(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(enc.baskets, f"{out}/baskets")
 
 
+def encode_log_files(spark: SparkSession, logs_path: str, vocab: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Encode a folder of JSON match logs and write all teams as one JSON document.
+
+    Logs are known by their file names, which also order them; the document's ``teams`` follow
+    file name, side and slot.  Damaged files fail the job, and invalid logs go to the quarantine
+    with their file name and the reason.  Returns the document as read back: pos and items.
+    """
+    logs = write_table(read_match_log_files(spark, logs_path), f"{work_dir(spark, 'log-files')}/logs")
+    enc = encode(logs, vocab)
+    out = out_dir or work_dir(spark, "encoded-log-files")
+    write_table(enc.problems.join(logs.select("log_id", "file_name"), "log_id"), f"{out}/quarantine")
+    teams = V.encode_baskets(enc.tokens, enc.sides)
+    write_json_document(teams, f"{out}/teams.json", "items", [F.col("file_name").asc(), F.col("side").asc()])
+    return read_json_document(spark, f"{out}/teams.json", "array<string>", "items")
+
+
 def distinct_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct variant once, with first sight, uses and id."""
     v = team_encoding(spark, data_dir).variants
@@ -280,10 +301,7 @@ def merge_variant_catalog_into(spark: SparkSession, catalog_path: str, new_logs:
     fresh.write.mode("append").parquet(catalog_path)
     after = spark.read.parquet(catalog_path)
     tokens = V.attach_variant_ids(enc.members, after)
-    base = L.distinct_logs(new_logs, "p1", "p2", F.col("p1team.species").alias("p1team"),
-                           F.col("p2team.species").alias("p2team"))
-    sides = L.sides(base).join(enc.problems.select("log_id").distinct(), "log_id", "left_anti")
-    write_table(V.encode_baskets(tokens, sides), f"{out_dir}/baskets")
+    write_table(V.encode_baskets(tokens, enc.sides.select("log_id", "side")), f"{out_dir}/baskets")
     marks = fresh.select("species", "variant_id", F.lit(True).alias("is_new"))
     return after.join(marks, ["species", "variant_id"], "left").select(
         "species", "variant_id", "item", "ability", "moves", F.coalesce("is_new", F.lit(False)).alias("is_new"))

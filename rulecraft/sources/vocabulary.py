@@ -9,13 +9,19 @@ an integer, fails the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import zlib
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulecraft.operators.ranking import global_position
 
 # Vocabularies up to this many rows are broadcast when joined to members.
 BROADCAST_VOCABULARY_ROWS = 1_000_000
+# Vocabularies up to this many bytes of names can be part of a plan.
+LOOKUP_BYTES = 16 << 20
 
 
 def parse_vocabulary(lines: DataFrame, line_col: str = "line", order_col: str = "line_no") -> DataFrame:
@@ -69,3 +75,20 @@ def vocabulary_for_join(vocab: DataFrame) -> DataFrame:
     if vocab.count() <= BROADCAST_VOCABULARY_ROWS:
         return F.broadcast(vocab)
     return vocab
+
+
+def tag_lookup(vocab: DataFrame) -> Callable[[Column], Column]:
+    """A function from tags to their ids, null for unknown ones, for use inside arrays.
+
+    The vocabulary becomes one constant, cut into small maps by the tags' checksums.  A names
+    list of over ``LOOKUP_BYTES`` is refused: that is no vocabulary any more.
+    """
+    size = vocab.agg(F.sum(F.octet_length("tag") + 16)).first()[0] or 0
+    if size > LOOKUP_BYTES:
+        raise ValueError(f"a vocabulary of {size} bytes is too large to look tags up within arrays")
+    tags = vocab.select("tag", "tag_id").collect()
+    parts: list[dict[str, int]] = [{} for _ in range(len(tags) // 4 + 1)]
+    for row in tags:
+        parts[zlib.crc32(row["tag"].encode()) % len(parts)][row["tag"]] = row["tag_id"]
+    maps = F.from_json(F.lit(json.dumps(parts)), "array<map<string,bigint>>")
+    return lambda tag: F.get(maps, (F.crc32(tag) % len(parts)).cast("int"))[tag]
