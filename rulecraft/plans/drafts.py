@@ -145,6 +145,37 @@ def greedy_team_draft(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table
 
 
+def team_lines(teams: DataFrame, sets: DataFrame) -> DataFrame:
+    """One importable text line for each member of ``teams(session_id, items)``.
+
+    ``sets`` gives one item, ability and list of moves for each species; a species without
+    one gets a line with its name only.
+    """
+    members = teams.select("session_id", F.posexplode("items").alias("slot", "species"))
+    part = lambda c: F.coalesce(c, F.lit(""))
+    details = F.concat(F.lit(" @ "), part("item"), F.lit(" | "), part("ability"), F.lit(" | "), F.concat_ws(" / ", "moves"))
+    known = sets.select("species", details.alias("details"))
+    return members.join(known, "species", "left").select(
+        "session_id", F.col("slot").cast("int").alias("slot"), "species", F.concat("species", F.lit(":"), part("details")).alias("line"))
+
+
+def write_team_texts(lines: DataFrame, path: str) -> None:
+    """Write each team of ``team_lines`` as a text block: a header, its lines in slot order and an empty line."""
+    listed = F.transform(F.array_sort(F.collect_list(F.struct("slot", "line"))), lambda x: x["line"])
+    blocks = lines.groupBy("session_id").agg(F.concat_ws("\n", listed).alias("members"))
+    header = F.concat(F.lit("Team "), F.col("session_id").cast("string"))
+    blocks.select(F.concat_ws("\n", header, "members", F.lit("")).alias("value")).write.mode("errorifexists").text(path)
+
+
+def export_ready_teams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every completed draft as importable text, each species with the set it is most often logged with."""
+    out = out_dir or work_dir(spark, "ready-teams")
+    teams = greedy_team_draft(spark, data_dir).where("status = 'complete'")
+    lines = write_table(team_lines(teams, PV.top_variants_per_species(spark, data_dir, k=1)), f"{out}/lines")
+    write_team_texts(lines, f"{out}/texts")
+    return lines
+
+
 def complete_short_pastes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete every pasted team of one to five distinct members to six."""
     blocks = PP.paste_baskets(spark, data_dir).select(*PP.KEY, F.array_distinct("items").alias("items"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import glob
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from rulecraft.plans import variants
+from rulecraft.plans import drafts, variants
+from rulecraft.sources import pastes
 from rulecraft.sources.documents import read_json_document, write_json_document
 
 
@@ -42,7 +44,7 @@ def test_log_files_become_encoded_teams(spark, scratch_dir):
         "4": {"p2team": [member("B", "hit")]},
     }
     for name, log in logs.items():
-        (open(f"{scratch_dir}/{name}.json", "w", encoding="utf-8")).write(json.dumps(log))
+        Path(scratch_dir, f"{name}.json").write_text(json.dumps(log), encoding="utf-8")
     vocab = spark.createDataFrame([(7, "bite"), (3, "hit")], "tag_id bigint, tag string")
     found = variants.encode_log_files(spark, scratch_dir, vocab, f"{scratch_dir}-out")
     teams = [[], ["A_0"], ["A_0"], ["A_1", "B_0"], ["B_0"]]
@@ -55,3 +57,16 @@ def test_log_files_become_encoded_teams(spark, scratch_dir):
 def test_moves_are_ordered_without_regrouping(spark, small_dir):
     plan = variants.canonicalize_member_moves(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_exported_teams_can_be_imported(spark, scratch_dir):
+    teams = spark.createDataFrame([(1, ["A", "B b", "C", "D", "E", "F"]), (2, ["F", "E", "D", "C", "B b", "A", "G"])], "session_id bigint, items array<string>")
+    sets = spark.createDataFrame([("A", "leaf", None, ["hit", "bite"]), ("B b", None, "calm", [])], "species string, item string, ability string, moves array<string>")
+    lines = drafts.team_lines(teams, sets)
+    found = {(r["session_id"], r["slot"]): r["line"] for r in lines.collect()}
+    assert len(found) == 13
+    assert (found[1, 0], found[1, 1], found[1, 2]) == ("A: @ leaf |  | hit / bite", "B b: @  | calm | ", "C:")
+    drafts.write_team_texts(lines, f"{scratch_dir}/texts")
+    files = pastes.read_paste_files(spark, f"{scratch_dir}/texts").withColumnRenamed("file_name", "paste_id")
+    back = pastes.parse_team_pastes(files).select("items").collect()
+    assert sorted(r["items"] for r in back) == [["A", "B b", "C", "D", "E", "F"], ["F", "E", "D", "C", "B b", "A"]]
