@@ -8,11 +8,12 @@ chunk is listed six times, leaving out another value each time.  All pairs withi
 distance therefore meet.
 
 A large family of copies meets in the same keys, so its pairs are never listed.  Each set
-is first compared with the smallest id of each key, on the full sets; that links most of a
-family.  Members of a family that are still apart are then compared with the rest of it, block
-by block, as products of matrices that say which set holds which shingle.  Sets that share
-a key but belong to different families, because they are unlike the key's smallest id, are
-compared in the same way within the key.
+is first compared with one smaller id that it meets, on the full sets; that links most of a
+family with one link for each member.  Then it is compared with the smallest id of each of its
+other keys, if that belongs to another family.  Members of a family that are not linked after that
+are compared with the rest of it, block by block, as products of matrices that say which set holds
+which shingle.  Sets that share a key but belong to different families, because they are unlike
+the key's smallest id, are compared in the same way within the key.
 
 Defined cases: texts without words, or null, are linked with nothing; equal sets are one
 class from the start; rows that share an id count as one document; rows without an id
@@ -60,9 +61,9 @@ def similarity(a: bytes, b: bytes) -> tuple[int, int]:
 
 
 def links_across(left: pa.Table, right: pa.Table, percent: int) -> list[tuple[int, int]]:
-    """Links between sets of different components, one for each pair of components.
+    """The fewest links that join all components of which some sets are alike.
 
-    Both tables hold node, component and shingles.
+    Both tables hold node, component and shingles; a link names two components.
     """
     sides = []
     for side in (left, right):
@@ -84,9 +85,21 @@ def links_across(left: pa.Table, right: pa.Table, percent: int) -> list[tuple[in
     component, component_b = (side.column("component").to_numpy() for side in (left, right))
     linked = (100 * common >= percent * (size[:, None] + size_b - common)) & (component[:, None] != component_b)
     i, j = np.nonzero(linked)
-    _, first = np.unique(np.stack([component[i], component_b[j]]), axis=1, return_index=True)
-    node, node_b = left.column("node").to_numpy(), right.column("node").to_numpy()
-    return list(zip(node[i[first]].tolist(), node_b[j[first]].tolist()))
+    names = np.union1d(component[i], component_b[j])
+    apart = np.zeros((len(names), len(names)), bool)
+    row, column = np.searchsorted(names, component[i]), np.searchsorted(names, component_b[j])
+    apart[row, column] = apart[column, row] = True
+    found, unseen = [], np.ones(len(names), bool)
+    while unseen.any():  # walk each group of alike components once
+        waiting = [int(unseen.argmax())]
+        unseen[waiting] = False
+        while waiting:
+            here = waiting.pop()
+            new = np.flatnonzero(apart[here] & unseen)
+            unseen[new] = False
+            waiting += new.tolist()
+            found += [(int(names[here]), int(names[k])) for k in new]
+    return found
 
 
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -123,7 +136,10 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     met = _written(star.select(F.col("a").alias("node")).union(star.select("b")).distinct(), "met")
     sets = _written(_full_sets(docs, met, width), "sets")
-    pairs = _written(_compared(star, sets, percent), "compared")
+    one = star.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    pairs = _written(_compared(one, sets, percent), "compared")
+    others = _still_apart(star.join(one, ["a", "b"], "left_anti"), connected_components(pairs))
+    pairs = pairs.unionByName(_written(_compared(others, sets, percent), "compared"))
     links = pairs.where("linked").select("a", "b")
     near, families = connected_components(links), connected_components(pairs)
     for groups in (families, _apart_within_keys(shared, families)):
@@ -202,6 +218,13 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _still_apart(pairs: DataFrame, near: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose ends lie in different components."""
+    of = lambda end: near.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
+    both = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    return both.where("component_a is null or component_b is null or component_a != component_b").select("a", "b")
+
+
 def _apart_within_keys(shared: DataFrame, families: DataFrame) -> DataFrame:
     """``node`` and ``component``, the key, of the sets of each key that belong to different families.
 
