@@ -14,7 +14,6 @@ from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from rulecraft.llm.words import WordCache
 
@@ -23,10 +22,32 @@ MARKS = ".,!?;:|()[]*#%&$\""  # split off a word's end: no token joins them to a
 LATIN_END = "\u0250"  # letters below need no normalizing but lower-casing
 
 
+# How byte-level tokenizers spell bytes: printable ones as themselves, the others as the characters from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+SPELLING = {byte: 256 + k for k, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+
+
+class WordNumbers(dict):
+    """Number words in the order in which they are first looked up, and list the new ones."""
+
+    def __init__(self, words: list[bytes]):
+        super().__init__(zip(words, range(len(words))))
+        self.fresh: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = len(self)
+        self.fresh.append(word)
+        return found
+
+
 class WordTokenizer:
-    """Encode texts word by word; keeps at most about ``max_words`` words between calls."""
+    """Encode texts word by word.
 
-    def __init__(self, path: str, end_id: int, max_words: int = 600_000):
+    Between calls it keeps about ``max_words`` words at most.  Beyond that it forgets the words
+    that it met only once, and if that is not enough, all of them.
+    """
+
+    def __init__(self, path: str, end_id: int, max_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
         probe = self.library.encode("a b", add_special_tokens=False).ids
@@ -38,50 +59,62 @@ class WordTokenizer:
         kinds = [[x["type"] for x in (steps[one] or {}).get(all_of, [])]
                  for one, all_of in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
         self.by_letters = kinds == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]
-        self.bytes_as_letters = ByteLevel(add_prefix_space=False, use_regex=False)
         self.end_id = end_id
         self.max_words = max_words
-        self._forget()
+        self.all_ids = list(range(self.library.get_vocab_size()))
+        self.letters, self.marks = WordCache(self._letters, max_words // 2), WordCache(self._whole, max_words // 8)
+        self.numbers = WordNumbers([END])
+        self.ids = np.array([end_id], np.uint32)
+        self.sizes = np.array([1], np.int32)
+        self.uses = np.array([2], np.int32)
+        self.closes = np.array([True])
+        self.starts = np.array([0], np.int64)
 
     def _forget(self) -> None:
-        self.numbers: dict[bytes, int] = {END: 0}
-        self.ids = np.array([self.end_id], np.uint32)
-        self.starts = np.array([0], np.int64)
-        self.sizes = np.array([1], np.int64)
-        self.closes = np.array([True])
-        self.letters, self.marks = WordCache(self._letters), WordCache(self._whole)
+        """Keep the words met more than once if they leave room for as many new ones."""
+        kept = self.uses > 1
+        if np.count_nonzero(kept) > self.max_words // 2:
+            kept[1:] = False
+        self.ids = self.ids[np.repeat(kept, self.sizes)]
+        self.numbers = WordNumbers([word for word, keep in zip(self.numbers, kept.tolist()) if keep])
+        self.sizes, self.closes = self.sizes[kept], self.closes[kept]
+        self.uses = np.minimum(self.uses[kept], 1)  # to stay, a word must come up again
+        self.uses[0] = 2
+        self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
 
     def _whole(self, word: str) -> list[int]:
         return self.library.encode(word, add_special_tokens=False).ids
 
-    def _letters(self, word: str) -> list[int]:
+    def _letters(self, word: str) -> tuple[int, ...]:
         """Ids of a lower-case word of Latin letters: only the merges are left to do."""
         if not word.isascii():
-            word = self.bytes_as_letters.pre_tokenize_str(word)[0][0]
-        return [token.id for token in self.library.model.tokenize(word)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Number the words that are new and encode them."""
-        first = len(self.numbers)
-        fresh = list(dict.fromkeys(w for w in words if w not in self.numbers))
-        self.numbers.update(zip(fresh, range(first, first + len(fresh))))
+            word = word.encode().decode("latin-1").translate(SPELLING)
+        numbers = self.all_ids  # shared, so that what is kept stays small
+        return tuple([numbers[token.id] for token in self.library.model.tokenize(word)])
+
+    def _learn(self) -> None:
+        """Encode the words that were numbered last."""
+        fresh, self.numbers.fresh = self.numbers.fresh, []
         ids: list[int] = []
-        sizes = np.empty(len(fresh), np.int64)
-        for k, data in enumerate(fresh):
+        ends = []
+        letters, marks = self.letters, self.marks
+        for data in fresh:
             word = data.decode("utf-8", "replace")
             core = word.rstrip(MARKS)
             low = core.lower()
-            before = len(ids)
-            if self.by_letters and low.isalpha() and max(low) < LATIN_END:
-                ids += self.letters[low]
+            if self.by_letters and low.isalpha() and (low.isascii() or max(low) < LATIN_END):
+                ids += letters[low]
                 if len(core) < len(word):
-                    ids += self.marks[word[len(core) :]]
+                    ids += marks[word[len(core) :]]
             else:
                 ids += self._whole(word)
-            sizes[k] = len(ids) - before
+            ends.append(len(ids))
+        letters.trim()
+        marks.trim()
         self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.sizes = np.concatenate([self.sizes, np.diff(np.array(ends, np.int32), prepend=np.int32(0))])
+        self.uses = np.concatenate([self.uses, np.zeros(len(fresh), np.int32)])
+        self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
         self.closes = np.concatenate([self.closes, np.array([w[-1] in b".!?" for w in fresh], bool)])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,15 +125,15 @@ class WordTokenizer:
             words += text.split()
             words.append(END)
             text_ends.append(len(words))
-        try:
-            number = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            if len(self.numbers) > self.max_words:
-                self._forget()
-            self._learn(words)
-            number = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if len(self.numbers) > self.max_words:
+            self._forget()
+        number = np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
+        del words
+        if self.numbers.fresh:
+            self._learn()
+        self.uses += np.bincount(number, minlength=len(self.uses)).astype(np.int32)
         sizes = self.sizes[number]
-        ends = np.cumsum(sizes)
+        ends = np.cumsum(sizes, dtype=np.int64)
         ids = self.ids[np.repeat(self.starts[number] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
         return ids, ends[np.array(text_ends, np.int64) - 1] if texts else ends, ends[self.closes[number]]
 

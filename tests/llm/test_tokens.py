@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rulecraft.llm import packed_ids, packing, token_counts, token_files
-from rulecraft.llm.tokens import word_tokenizer
+from rulecraft.llm.tokens import WordTokenizer, word_tokenizer
 from tests.llm.conftest import odd_texts, prose
 
 
@@ -106,3 +106,14 @@ def test_packing_keeps_every_id_once(table, tokenizer_dir, length):
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
     whole = np.frombuffer(b"".join(bytes(r["ids"]) for r in pieces), "<u4")
     assert whole.tolist() == [i for _, text in ordered for i in by_library(tokenizer_dir, text)]
+
+
+def test_forgotten_words_are_encoded_again(tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    small, library = WordTokenizer(path, 1, max_words=60), Tokenizer.from_file(path)
+    for seed in range(12):
+        texts = [prose(seed, 50) + " straße, naïve!! " + prose(seed % 3, 20), "", "x\u0301 y"]
+        ids, ends, _ = small.encode([t.encode() for t in texts])
+        want = [i for t in texts for i in (*library.encode(t, add_special_tokens=False).ids, 1)]
+        assert ids.tolist() == want and len(ends) == 3
+        assert len(small.numbers) < 60 + 120
