@@ -58,11 +58,23 @@ STAGES = [
 ]
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
+    """Apply all stages to the ``documents`` table.
+
+    Meanwhile Python workers get 1,000 rows at a time: rows are whole texts, and a batch is held
+    several times over on its way.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
-        path = work_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    rows = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "1000")
+    try:
+        for name, stage in STAGES:
+            path = work_dir(spark, name.replace(" ", "-"))
+            stage(spark, docs, data_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, rows)
     return docs

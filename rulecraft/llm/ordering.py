@@ -28,7 +28,10 @@ def in_order(docs: DataFrame, partition_bytes: int = 8 << 20) -> DataFrame:
 
 
 def strips(batches: Iterator[pa.RecordBatch], strip_bytes: int = STRIP_BYTES) -> Iterator[tuple[list, list[bytes]]]:
-    """Ids and UTF-8 texts of consecutive rows, about ``strip_bytes`` of text at a time."""
+    """Ids and UTF-8 texts of consecutive rows, about ``strip_bytes`` of text at a time.
+
+    After the last, Arrow's free memory goes back to the system: workers live on between tasks.
+    """
     ids: list = []
     texts: list[bytes] = []
     held = 0
@@ -42,3 +45,5 @@ def strips(batches: Iterator[pa.RecordBatch], strip_bytes: int = STRIP_BYTES) ->
                 ids, texts, held = [], [], 0
     if ids:
         yield ids, texts
+    del ids, texts
+    pa.default_memory_pool().release_unused()

@@ -117,8 +117,19 @@ class WordTokenizer:
         self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
         self.closes = np.concatenate([self.closes, np.array([w[-1] in b".!?" for w in fresh], bool)])
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, each with the end id; the end of each text; the ends of sentences."""
+    def encode(self, texts: list[bytes], step: int = 500) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each with the end id; the end of each text; the ends of sentences.
+
+        Takes ``step`` texts at a time, since split texts need many times their own size.
+        """
+        parts, start = [], 0
+        for at in range(0, max(len(texts), 1), step):
+            ids, *ends = self._encode(texts[at : at + step])
+            parts.append((ids, *(x + start for x in ends)))
+            start += len(ids)
+        return tuple(np.concatenate(x) for x in zip(*parts))
+
+    def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words: list[bytes] = []
         text_ends = []
         for text in texts:
