@@ -83,16 +83,20 @@ class GramTable:
         self.grams[slots[free]] = grams[free]
 
 
-    def distinct(self, texts: list[list[bytes]]) -> np.ndarray:
-        """All distinct byte sequences of ``texts``, ascending; the table must be new."""
-        others = [np.empty(0, np.uint64)]
-        for part in slices(texts):
-            grams, _ = byte_grams(part)
-            _, known = self.find(grams)
-            new = np.unique(grams[~known])
-            self.settle(new)
-            others.append(new[~self.find(new)[1]])
-        return np.unique(np.concatenate([self.grams[self.grams != EMPTY], *others]))
+def count_grams(texts: list[list[bytes]], taught: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct byte sequences of ``texts``, ascending, and how often those marked ``taught`` hold each."""
+    found, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
+    for learn in (True, False):
+        for part in slices([words for words, mark in zip(texts, taught) if mark == learn]):
+            grams = np.sort(byte_grams(part)[0])
+            first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+            found.append(grams[first])
+            counts.append(np.diff(first, append=len(grams)).astype(np.int32) * learn)
+    grams, counts = np.concatenate(found), np.concatenate(counts)
+    order = np.argsort(grams)
+    grams, counts = grams[order], counts[order]
+    first = np.flatnonzero(np.append(len(grams) > 0, grams[1:] != grams[:-1]))
+    return grams[first], np.add.reduceat(counts, first)
 
 
 def flagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,35 +106,13 @@ def flagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids, b.column("text")], ["doc_id", "text"])
 
 
-def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the byte sequences of a task's texts: how often they are learned from, and how often they occur."""
-    table = GramTable()
-    learned = np.zeros(len(table.values))
-    rest: dict[int, np.ndarray] = {}
-    for ids, texts in strips(flagged(batches), 1 << 20):
-        for learn in (True, False):
-            some = [text.lower().split() for row, text in zip(ids, texts) if row["learn"] == learn]
-            if not some:
-                continue
-            grams, _ = byte_grams(some)
-            slots, known = table.find(grams)
-            if not known.all():
-                table.settle(np.unique(grams[~known]))
-                slots, known = table.find(grams)
-                for gram, n in zip(*(x.tolist() for x in np.unique(grams[~known], return_counts=True))):
-                    rest[gram] = rest.get(gram, 0) + np.array([n * learn, n])
-            found = np.bincount(slots[known], minlength=len(table.values))
-            table.values += found
-            if learn:
-                learned += found
-    used = np.flatnonzero(table.values)
-    others = np.array(list(rest.values()), np.int64).reshape(-1, 2)
-    columns = [
-        np.append(table.grams[used].astype(np.int64), np.fromiter(rest, np.int64, len(rest))),
-        np.append(learned[used].astype(np.int64), others[:, 0]), np.append(table.values[used].astype(np.int64), others[:, 1]),
-    ]
-    for at in range(0, len(columns[0]), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(x[at : at + 100_000]) for x in columns], ["gram", "n", "met"])
+def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each byte sequence that a strip lists, with its count there."""
+    for batch in batches:
+        for grams, taught in zip(batch.column("grams"), batch.column("taught")):
+            columns = np.frombuffer(grams.as_py(), "<i8"), np.frombuffer(taught.as_py(), "<i4").astype(np.int64)
+            for at in range(0, len(columns[0]), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(x[at : at + 100_000]) for x in columns], ["gram", "n"])
 
 
 def text_scores(texts: list[list[bytes]], table: GramTable, known_grams: np.ndarray, known_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +129,7 @@ def text_scores(texts: list[list[bytes]], table: GramTable, known_grams: np.ndar
 
 SPREAD = 1_000_003  # a prime: its remainders depend on all bytes of a sequence
 BUCKET_BYTES = 32 << 20
-STRIPS = "strip bigint, doc_ids array<bigint>, texts array<binary>, vocabulary array<bigint>, learned array<bigint>, grams array<binary>"
+STRIPS = "strip bigint, doc_ids array<bigint>, texts array<binary>, vocabulary array<bigint>, learned array<bigint>, grams array<binary>, taught array<binary>"
 SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, n_bytes bigint"
 )
@@ -170,11 +152,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    path_of_grams = work_dir(spark, "byte-counts")
-    rows.mapInArrow(count_grams, "gram bigint, n bigint, met bigint").groupBy("gram").agg(
-        F.sum("n").alias("n"), F.sum("met").alias("met")).write.parquet(path_of_grams)
-    grams = spark.read.parquet(path_of_grams)
-    buckets = 1 + (grams.agg(F.sum("met")).first()[0] or 0) // BUCKET_BYTES
+    buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strip = TaskContext.get().partitionId() << 32
@@ -185,17 +163,20 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             tokens = np.fromiter((hashes[w] for part in words for w in (*part, END)), np.uint64, int(sizes.sum()))
             hashes.trim()
             vocabulary, number = np.unique(tokens, return_inverse=True)
-            taught = np.repeat(np.array([x["learn"] for x in ids]), sizes)
-            own = GramTable().distinct(words).astype("<i8")
-            bucket = own % SPREAD % buckets
+            learned = np.array([x["learn"] for x in ids])
+            taught = np.repeat(learned, sizes)
+            own, counts = count_grams(words, learned)
+            bucket = own.astype(np.int64) % SPREAD % buckets
             order = np.argsort(bucket, kind="stable")
-            parts = np.split(own[order], np.searchsorted(bucket[order], np.arange(1, buckets)))
+            borders = np.searchsorted(bucket[order], np.arange(1, buckets))
+            parts, part_counts = (np.split(x[order], borders) for x in (own.astype("<i8"), counts.astype("<i4")))
             row = [
                 strip, [x["id"] for x in ids], [b" ".join(w) for w in words], vocabulary.view(np.int64),
                 np.bincount(number[taught], minlength=len(vocabulary)), [part.tobytes() for part in parts],
+                [part.tobytes() for part in part_counts],
             ]
             numbers, texts_kind = pa.list_(pa.int64()), pa.list_(pa.binary())
-            kinds = [pa.int64(), numbers, texts_kind, numbers, numbers, texts_kind]
+            kinds = [pa.int64(), numbers, texts_kind, numbers, numbers, texts_kind, texts_kind]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x], kind) for x, kind in zip(row, kinds)], [c.split()[0] for c in STRIPS.split(", ")]
             )
@@ -204,8 +185,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     path_of_strips = work_dir(spark, "strips")
     rows.mapInArrow(cut, STRIPS).write.option("compression", "zstd").parquet(path_of_strips)
 
+    lists = spark.read.parquet(path_of_strips).select(F.explode(F.arrays_zip("grams", "taught")).alias("x")).select("x.grams", "x.taught")
+    path_of_grams = work_dir(spark, "byte-counts")
+    lists.mapInArrow(list_grams, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(path_of_grams)
     asked = spark.read.parquet(path_of_strips).select("strip", F.posexplode("grams").alias("bucket", "grams")).where(F.length("grams") > 0)
-    scored = predictions(grams.select("gram", "n")).withColumn("bucket", (F.col("gram") % SPREAD % buckets).cast("int"))
+    scored = predictions(spark.read.parquet(path_of_grams)).withColumn("bucket", (F.col("gram") % SPREAD % buckets).cast("int"))
     answers = asked.groupBy("bucket").cogroup(scored.groupBy("bucket")).applyInArrow(answer, "strip bigint, grams binary, scores binary")
 
     listed = spark.read.parquet(path_of_strips).select("strip", F.explode(F.arrays_zip("vocabulary", "learned")).alias("w")).select(
