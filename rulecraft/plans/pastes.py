@@ -147,8 +147,19 @@ def mine_paste_rules(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def register_rule_views(rules: DataFrame) -> None:
+    """Expose ranked rules to SQL: two views, and the table function ``rules_for``.
+
+    ``SELECT * FROM rules_for(array('a', 'b')) ORDER BY rank`` gives the rules whose antecedent
+    is exactly these items, in any order and however often each is named.
+    """
+    spark = rules.sparkSession
     rules.createOrReplaceTempView("association_rules")
-    rules.sparkSession.sql("SELECT * FROM association_rules ORDER BY rank").createOrReplaceTempView("ordered_view")
+    spark.sql("SELECT * FROM association_rules ORDER BY rank").createOrReplaceTempView("ordered_view")
+    columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in rules.schema)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION rules_for(wanted ARRAY<STRING>) RETURNS TABLE ({columns})
+        RETURN SELECT * FROM association_rules WHERE antecedents = array_sort(array_distinct(wanted))
+    """)
 
 
 def rules_for_top_trio(spark: SparkSession, data_dir: str) -> DataFrame:
