@@ -6,13 +6,16 @@ ones too.  Itemsets are counted exactly:
 
 1. count single items (``explode`` + ``groupBy``, partially aggregated);
 2. when the minimum count is above one, drop infrequent items from each
-   basket (a broadcast semi-join when the frequent-item table has a proven
-   size bound, a shuffle join otherwise) -- no superset of an infrequent item
+   basket (looked up inside the basket when the frequent items are few enough
+   for that, a shuffle join otherwise) -- no superset of an infrequent item
    can be frequent;
-3. enumerate each pruned basket's subsets of size 2..max_length with bitmasks
-   (an exploded ``sequence`` and a popcount filter) and count them with a
-   ``groupBy``.  Map-side partial aggregation collapses hot itemsets before
-   the shuffle, so one very common item does not land in one task.
+3. count pairs, and then, when the minimum count is above one, only such longer
+   subsets whose pairs are all frequent;
+4. otherwise enumerate each basket's subsets of size 2..max_length with bitmasks
+   (an exploded ``sequence`` and a popcount filter).
+
+All counts come from a ``groupBy``.  Map-side partial aggregation collapses hot itemsets
+before the shuffle, so one very common item does not land in one task.
 
 Enumeration is exponential in the pruned basket width.  Where a basket is wider than
 ``max_width``, itemsets are grown on projected baskets instead: for each frequent itemset,
@@ -23,16 +26,18 @@ that baskets hold, not as all their subsets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulecraft.functions.items import MASK_WIDTH, item_set, mask_in_range, mask_sequence, subset_by_mask
 from rulecraft.session import work_dir
 from rulecraft.sources.sinks import write_table
+from rulecraft.sources.vocabulary import LOOKUP_BYTES, tag_lookup
 
 # Frequent-item tables up to this many rows are broadcast for pruning.
 BROADCAST_ITEM_ROWS = 200_000
@@ -66,8 +71,20 @@ def item_counts(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
 
 
+def _lookup(names: DataFrame, name: str) -> Callable[[Column], Column] | None:
+    """Whether a string is in the column ``name``, as a function for use inside arrays; None if they are too many."""
+    size = names.agg(F.sum(F.octet_length(name) + 16)).first()[0] or 0
+    if size > LOOKUP_BYTES:
+        return None
+    number = tag_lookup(names.select(F.col(name).alias("tag"), F.lit(1).alias("tag_id")))
+    return lambda value: number(value).isNotNull()
+
+
 def _prune(sets: DataFrame, key_cols: list[str], frequent_items: DataFrame, bound: int) -> DataFrame:
     """Keep only frequent items in each basket; baskets left with < 2 items drop out."""
+    frequent = _lookup(frequent_items, "item")
+    if frequent is not None:
+        return sets.withColumn("items", F.filter("items", frequent)).where(F.size("items") >= 2)
     fi = frequent_items.select("item")
     if bound <= BROADCAST_ITEM_ROWS:
         fi = F.broadcast(fi)
@@ -80,6 +97,41 @@ def _prune(sets: DataFrame, key_cols: list[str], frequent_items: DataFrame, boun
     )
 
 
+def _by_pairs(sets: DataFrame, least: int, max_length: int | None) -> DataFrame:
+    """Itemsets of two items and more that ``least`` baskets hold; longer ones are made of frequent pairs only."""
+    path = work_dir(sets.sparkSession, "pairs")
+    pairs = write_table(count_subsets(sets, 2, 2).where(F.col("freq") >= least), f"{path}/frequent")
+    if max_length == 2 or pairs.isEmpty():
+        return pairs
+    # Names that hold the separator can only make a pair pass that is counted in vain.
+    joined = lambda a, b: F.concat(a, F.lit("\n"), b)
+    frequent = _lookup(pairs.select(joined(F.col("items")[0], F.col("items")[1]).alias("pair")).distinct(), "pair")
+    if frequent is None:
+        return pairs.unionByName(count_subsets(sets, 3, max_length).where(F.col("freq") >= least))
+    longer = _linked_subsets(sets, lambda a, b: frequent(joined(a, b)), max_length)
+    return pairs.unionByName(_count(longer).where(F.col("freq") >= least))
+
+
+def _linked_subsets(sets: DataFrame, linked: Callable[[Column, Column], Column], max_length: int | None) -> DataFrame:
+    """One row per (basket, subset of three items and more, any two of them ``linked``) as ``itemset``.
+
+    Subsets are grown item by item as bitmasks: ``open`` holds the items linked with all of ``mask``.
+    """
+    none, every = F.lit(0).cast("bigint"), F.lit(-1).cast("bigint")
+    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("bigint"), i)
+    links = lambda x, i: F.aggregate(
+        F.transform("items", lambda y, j: F.when((j > i) & linked(x, y), bit(j)).otherwise(none)), none, lambda a, b: a.bitwiseOR(b))
+    steps = F.transform("items", lambda x, i: F.struct(bit(i).alias("bit"), links(x, i).alias("links")))
+    fits = lambda f, step: f["open"].bitwiseAND(step["bit"]) != 0
+    if max_length is not None:
+        fits = lambda f, step: (f["open"].bitwiseAND(step["bit"]) != 0) & (F.bit_count(f["mask"]) < max_length)
+    grown = F.aggregate(steps, F.array(F.struct(none.alias("mask"), every.alias("open"))), lambda found, step: F.concat(
+        found, F.transform(F.filter(found, lambda f: fits(f, step)), lambda f: F.struct(
+            f["mask"].bitwiseOR(step["bit"]).alias("mask"), f["open"].bitwiseAND(step["links"]).alias("open")))))
+    masks = sets.where(F.size("items") >= 3).select("items", F.explode(grown["mask"]).alias("mask")).where(mask_in_range(F.col("mask"), 3))
+    return masks.select(subset_by_mask(F.col("items"), F.col("mask")).alias("itemset"))
+
+
 def frequent_itemsets(
     baskets: DataFrame,
     min_support: float,
@@ -105,7 +157,7 @@ def frequent_itemsets(
         empty = sets.sparkSession.createDataFrame([], "items array<string>, size int, freq bigint, support double")
         return empty, 0
     c = min_count(n, min_support)
-    singles = item_counts(sets).where(F.col("freq") >= c)
+    singles = write_table(item_counts(sets).where(F.col("freq") >= c), f"{work_dir(sets.sparkSession, 'items')}/frequent")
     result = singles.select(F.array("item").alias("items"), F.lit(1).alias("size"), "freq")
     if max_length is None or max_length >= 2:
         if c > 1:
@@ -116,6 +168,8 @@ def frequent_itemsets(
             pruned = sets.where(F.size("items") >= 2)
         if (max_length is None or max_length > SHORT) and stats["widest"] > max_width:
             multi = _by_projection(pruned, c, max_length)
+        elif c > 1 and stats["widest"] <= max_width:
+            multi = _by_pairs(pruned, c, max_length)
         else:
             multi = count_subsets(pruned, 2, max_length).where(F.col("freq") >= c)
         result = result.unionByName(multi)
@@ -190,7 +244,10 @@ def _by_projection(sets: DataFrame, least: int, max_length: int | None) -> DataF
 
 
 def count_subsets(sets: DataFrame, low: int, max_length: int | None) -> DataFrame:
-    rows = subset_rows(sets, low, max_length)
+    return _count(subset_rows(sets, low, max_length))
+
+
+def _count(rows: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("itemset").alias("items")).agg(F.count(F.lit(1)).alias("freq")).withColumn(
         "size", F.size("items")
     )

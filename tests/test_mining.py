@@ -184,3 +184,15 @@ def test_ranks_do_not_depend_on_what_counts_as_large(spark, large):
         want |= {name: k for k, (_, _, name) in enumerate(sorted((r for r in rows if r[0] == team), key=lambda r: -r[1]), 1)}
     assert ranked.columns == ["team", "value", "name", "rank"]
     assert {r["name"]: r["rank"] for r in ranked.collect()} == want
+
+
+def test_rare_subsets_of_frequent_items_are_not_counted(spark):
+    """Every item is frequent, but only one pair and no larger set is: nothing longer than a pair is listed."""
+    rows = [(k, ["a", "b", f"c{k % 10}", f"d{k // 10}"]) for k in range(100)]
+    sets = spark.createDataFrame(rows, "id int, items array<string>")
+    linked = mining._linked_subsets(sets, lambda x, y: (x == "a") & (y == "b"), None)
+    assert linked.isEmpty()
+    found, _ = mining.frequent_itemsets(sets, 0.11, ["id"])
+    assert {(tuple(r["items"]), r["freq"]) for r in found.collect()} == {(("a",), 100), (("b",), 100), (("a", "b"), 100)}
+    found, _ = mining.frequent_itemsets(sets, 0.1, ["id"])
+    assert found.where("size = 3").count() == 20 and found.agg(F.max("size")).first()[0] == 3
