@@ -9,10 +9,10 @@ short and a lost executor does not replay earlier rounds.
 
 One-shot lookups build only the rules whose antecedent is some draft's set:
 the rule splits of the itemset table are semi-joined to the draft keys before
-the two count joins.  The iterative walks instead build their rule table once
-(the best rule per antecedent for the greedy walk, the ranked rules for the
-replay), checkpoint it, and each round only semi-joins it to the round's
-draft keys, so the rounds never re-enumerate itemset splits.
+the two count joins.  The iterative walks take either a rule table that is built
+once, or ``BasketRules``, which finds the rules of each round's draft keys in the
+baskets themselves.  The latter suits low supports: a basket of six items has 63
+itemsets and 602 rules, nearly all of which no draft ever asks for.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulecraft.functions.items import mask_sequence, split_picks, subset_by_mask
+from rulecraft.functions.items import complement_by_mask, mask_sequence, split_picks, subset_by_mask
+from rulecraft.operators import mining
 from rulecraft.operators import rules as R
 from rulecraft.operators.ranking import rank_within
 from rulecraft.session import work_dir
@@ -109,19 +110,89 @@ def ranked_rule_table(itemsets: DataFrame, n: int, min_lift: float | None = None
     return write_table(ranked.join(depth, "antecedents").select("antecedents", "consequents", "rank", "depth"), f"{path}/ranked")
 
 
-def _for_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of ``table`` whose antecedent is one of the (size-checked) keys."""
+class BasketRules:
+    """The rules of given antecedents, counted in ``baskets`` when they are asked for.
+
+    They equal those of all itemsets with ``min_support``, in the same order.
+    """
+
+    def __init__(self, baskets: DataFrame, key_cols: list[str], min_support: float, min_lift: float | None = None,
+                 max_total: int | None = None):
+        spark = baskets.sparkSession
+        sets = mining.basket_sets(baskets, key_cols).groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+        self.sets = write_table(sets, f"{work_dir(spark, 'distinct-baskets')}/sets")
+        self.n = self.sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        self.least = mining.min_count(self.n, min_support)
+        self.min_lift, self.max_total = min_lift, max_total
+
+    def _counts(self, wanted: DataFrame) -> DataFrame:
+        """How many baskets hold each of the ``wanted`` sets: items, freq."""
+        longest = wanted.agg(F.max(F.size("items"))).first()[0] or 1
+        held = self.sets.select("items", "n", F.explode(mask_sequence(F.size("items"))).alias("mask")).where(
+            F.bit_count("mask") <= longest).select(subset_by_mask(F.col("items"), F.col("mask")).alias("items"), "n")
+        return held.join(_maybe_broadcast(wanted), "items", "left_semi").groupBy("items").agg(F.sum("n").alias("freq"))
+
+    def rules(self, keys: DataFrame, k: int | None = None) -> DataFrame:
+        """Rules (with metrics) of each of ``keys.antecedents``; with ``k``, the ``k`` best of each and maybe more.
+
+        No rule is more frequent than its antecedent with one item of its consequent.  So where ``k`` items each
+        occur ``floor`` times beside an antecedent, its ``k`` best rules are as frequent and made of such items.
+        """
+        path = work_dir(self.sets.sparkSession, "basket-rules")
+        keys = write_table(keys.select("antecedents").where(F.size("antecedents") > 0).distinct(), f"{path}/keys")
+        sizes = [r[0] for r in keys.select(F.size("antecedents")).distinct().collect()]
+        split = self.sets.select("items", "n", F.explode(mask_sequence(F.size("items"))).alias("mask")).where(F.bit_count("mask").isin(sizes))
+        holders = split.select(subset_by_mask(F.col("items"), F.col("mask")).alias("antecedents"),
+                               complement_by_mask(F.col("items"), F.col("mask")).alias("rest"), "n")
+        holders = holders.join(_maybe_broadcast(keys), "antecedents", "left_semi").groupBy("antecedents", "rest").agg(F.sum("n").alias("n"))
+        holders = write_table(holders, f"{path}/holders")
+        beside = holders.select("antecedents", F.explode("rest").alias("item"), "n").groupBy("antecedents", "item").agg(
+            F.sum("n").alias("n")).where(F.col("n") >= self.least)
+        # As many entries as there are items, at most.
+        beside = beside.groupBy("antecedents").agg(F.sort_array(F.collect_list(F.struct("n", "item")), asc=False).alias("beside"))
+        fa = holders.groupBy("antecedents").agg(F.sum("n").alias("fa"))
+        floor = F.lit(self.least).cast("bigint")
+        if k is not None:
+            floor = F.greatest(floor, F.coalesce(F.get("beside", F.lit(k - 1))["n"], F.lit(0)))
+            if self.min_lift is not None:  # a lift is no less than the confidence, so these all pass the filter
+                floor = F.when(floor >= F.col("fa") * self.min_lift, floor).otherwise(F.lit(self.least))
+        open_items = beside.join(fa, "antecedents").withColumn("floor", floor).select(
+            "antecedents", "fa", "floor", F.transform(F.filter("beside", lambda b: b["n"] >= F.col("floor")), lambda b: b["item"]).alias("open"))
+        parts = holders.join(open_items, "antecedents").select(
+            "antecedents", "fa", "floor", F.array_intersect("rest", "open").alias("rest"), "n").where(F.size("rest") > 0)
+        parts = parts.select("antecedents", "fa", "floor", "rest", "n", F.explode(mask_sequence(F.size("rest"))).alias("mask"))
+        if self.max_total is not None:
+            parts = parts.where(F.size("antecedents") + F.bit_count("mask") <= self.max_total)
+        found = parts.select("antecedents", "fa", "floor", subset_by_mask(F.col("rest"), F.col("mask")).alias("consequents"), "n").groupBy(
+            "antecedents", "consequents").agg(F.sum("n").alias("freq"), F.first("fa").alias("fa"), F.first("floor").alias("floor"))
+        found = write_table(found.where("freq >= floor").drop("floor"), f"{path}/found")
+        fc = self._counts(found.select(F.col("consequents").alias("items")).distinct()).select(
+            F.col("items").alias("consequents"), F.col("freq").alias("fc"))
+        rules = R.with_metrics(found.join(fc, "consequents"), self.n)
+        return rules if self.min_lift is None else R.filter_by_lift(rules, self.min_lift)
+
+    def ranked(self, keys: DataFrame, k: int) -> DataFrame:
+        """The ``k`` best rules of each key: antecedents, consequents, rank and ``depth``, their number."""
+        top = R.top_rules(self.rules(keys, k), k).select("antecedents", "consequents", "rank")
+        top = write_table(top, f"{work_dir(self.sets.sparkSession, 'best-rules')}/ranked")
+        return top.join(top.groupBy("antecedents").agg(F.count(F.lit(1)).alias("depth")), "antecedents")
+
+
+def _for_keys(table: DataFrame | BasketRules, keys: DataFrame, k: int = 1) -> DataFrame:
+    """Rules of ``table`` whose antecedent is one of the (size-checked) keys; of ``BasketRules``, the ``k`` best of each."""
+    if isinstance(table, BasketRules):
+        return table.ranked(keys, k)
     return table.join(_maybe_broadcast(keys.select("antecedents").distinct()), "antecedents", "left_semi")
 
 
-def greedy_complete(drafts: DataFrame, key_cols: list[str], itemsets: DataFrame, n: int,
+def greedy_complete(drafts: DataFrame, key_cols: list[str], itemsets: DataFrame | None = None, n: int = 0,
                     target: int = 6, min_lift: float | None = None,
-                    best: DataFrame | None = None) -> DataFrame:
+                    best: DataFrame | BasketRules | None = None) -> DataFrame:
     """Grow each draft one item per round: the smallest item of the best rule
     for the draft's set, until ``target`` items or no rule.
 
     ``drafts`` holds ``key_cols`` and ``items`` (distinct, in order).  ``best``
-    is a ``best_rule_table``, built here when not given.  Returns key_cols,
+    is ``BasketRules`` or a ``best_rule_table``, built here when not given.  Returns key_cols,
     items, status ('complete' or 'no_rule') and added.
     """
     state = drafts.select(*key_cols, "items", F.lit(0).alias("added"),
@@ -134,7 +205,7 @@ def greedy_complete(drafts: DataFrame, key_cols: list[str], itemsets: DataFrame,
         if active.isEmpty():
             break
         active = active.withColumn("antecedents", draft_key(F.col("items")))
-        stepped = active.join(_for_keys(best, active), "antecedents", "left")
+        stepped = active.join(_for_keys(best, active).select("antecedents", "consequents"), "antecedents", "left")
         stepped = stepped.select(
             *key_cols,
             F.when(F.col("consequents").isNotNull(), F.concat("items", F.array(F.col("consequents")[0])))
@@ -160,16 +231,16 @@ def reply_ordinals(replies: DataFrame) -> DataFrame:
     return ranked.withColumn("is_accept", F.coalesce(F.col("decision") == F.lit(ACCEPT), F.lit(False)))
 
 
-def replay(drafts: DataFrame, replies: DataFrame, itemsets: DataFrame, n: int, target: int = 6,
-           min_lift: float | None = None, ranked_rules: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def replay(drafts: DataFrame, replies: DataFrame, itemsets: DataFrame | None = None, n: int = 0, target: int = 6,
+           min_lift: float | None = None, ranked_rules: DataFrame | BasketRules | None = None) -> tuple[DataFrame, DataFrame]:
     """Replay accept/reject replies against the ranked rules.
 
     Each round offers the consequents of the rules whose antecedent is the
     draft's set, rank 1 first; a reply other than exactly 'accept' moves to
     the next rank, 'accept' appends the offered items and starts a new round.
     Rules whose two sides exceed ``target`` items are never offered.
-    ``ranked_rules`` is a ``ranked_rule_table`` with that limit, built here
-    when not given.
+    ``ranked_rules`` is a ``ranked_rule_table`` or ``BasketRules`` with that
+    limit, built here when not given.
 
     Returns (final drafts: session_id, items, status, accepted;
     offers: session_id, ordinal, rank, is_accept).
@@ -182,9 +253,9 @@ def replay(drafts: DataFrame, replies: DataFrame, itemsets: DataFrame, n: int, t
         F.lit(0).cast("bigint").alias("consumed"), F.lit(0).alias("accepted"),
         F.lit(None).cast("string").alias("status"))
     state = _settle_full(state, target).checkpoint(eager=True)
+    # No session gets past as many rules as it has replies.
+    most = totals.agg(F.coalesce(F.max("total"), F.lit(1))).first()[0]
     if ranked_rules is None:
-        # No session gets past as many rules as it has replies.
-        most = totals.agg(F.coalesce(F.max("total"), F.lit(1))).first()[0]
         ranked_rules = ranked_rule_table(itemsets, n, min_lift, max_total=target, max_rank=most)
     rounds = []
     for _ in range(target + 1):
@@ -192,7 +263,8 @@ def replay(drafts: DataFrame, replies: DataFrame, itemsets: DataFrame, n: int, t
         if active.isEmpty():
             break
         active = active.withColumn("antecedents", draft_key(F.col("items")))
-        ranked = _for_keys(ranked_rules, active)
+        # One rule more than replies tells whether the rules are exhausted.
+        ranked = _for_keys(ranked_rules, active, most + 1)
         depth = ranked.groupBy("antecedents").agg(F.max("depth").alias("depth"))
         nxt = active.select("session_id", "consumed").join(accepts, "session_id").where(
             F.col("ordinal") > F.col("consumed")).groupBy("session_id").agg(F.min("ordinal").alias("next_accept"))
