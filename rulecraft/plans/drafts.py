@@ -128,18 +128,16 @@ def variant_rules_for_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wanted.join(ranked, "key").select("session_id", "antecedents", "consequents", "freq", "confidence", "lift", "rank")
 
 
-def tool_itemsets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Paste itemsets at the original tool's support, written down for iterative use."""
-    itemsets, n = PP.paste_itemsets(spark, data_dir, PP.TOOL_MIN_SUPPORT)
-    return write_table(itemsets, f"{work_dir(spark, 'tool-itemsets')}/itemsets"), n
+def tool_rules(spark: SparkSession, data_dir: str, max_total: int | None = None) -> Rec.BasketRules:
+    """Paste rules at the original tool's thresholds, found for the drafts that ask for them."""
+    return Rec.BasketRules(PP.paste_baskets(spark, data_dir), PP.KEY, PP.TOOL_MIN_SUPPORT, PP.TOOL_MIN_LIFT, max_total)
 
 
 def greedy_team_draft(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Complete each requested draft to six species, one best-rule item at a time;
     writes the completed drafts with their status."""
     drafts = parse_draft_picks(spark, data_dir).select("session_id", "items")
-    itemsets, n = tool_itemsets(spark, data_dir)
-    done = Rec.greedy_complete(drafts, ["session_id"], itemsets, n, TARGET, PP.TOOL_MIN_LIFT)
+    done = Rec.greedy_complete(drafts, ["session_id"], target=TARGET, best=tool_rules(spark, data_dir))
     out = out_dir or work_dir(spark, "greedy-drafts")
     table = write_table(done.select("session_id", "items", "status"), f"{out}/drafts")
     return table
@@ -180,15 +178,13 @@ def complete_short_pastes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete every pasted team of one to five distinct members to six."""
     blocks = PP.paste_baskets(spark, data_dir).select(*PP.KEY, F.array_distinct("items").alias("items"))
     short = blocks.where((F.size("items") >= 1) & (F.size("items") <= 5))
-    itemsets, n = tool_itemsets(spark, data_dir)
-    done = Rec.greedy_complete(short, PP.KEY, itemsets, n, TARGET, PP.TOOL_MIN_LIFT)
+    done = Rec.greedy_complete(short, PP.KEY, target=TARGET, best=tool_rules(spark, data_dir))
     return done.select(*PP.KEY, "items", "status", "added")
 
 
 def _replay(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     drafts = parse_draft_picks(spark, data_dir).select("session_id", "items")
-    itemsets, n = tool_itemsets(spark, data_dir)
-    return Rec.replay(drafts, tables.draft_replies(spark, data_dir), itemsets, n, TARGET, PP.TOOL_MIN_LIFT)
+    return Rec.replay(drafts, tables.draft_replies(spark, data_dir), target=TARGET, ranked_rules=tool_rules(spark, data_dir, TARGET))
 
 
 def interactive_team_draft(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -52,8 +52,8 @@ def stream_late_log_report(spark: SparkSession, data_dir: str, root: str | None
                           f"{root}/out", f"{root}/checkpoint")
 
 
-def run_draft_sessions(spark: SparkSession, drafts: DataFrame, replies_source: str, itemsets: DataFrame, n: int,
-                       root: str, target: int = 6, min_lift: float | None = None) -> DataFrame:
+def run_draft_sessions(spark: SparkSession, drafts: DataFrame, replies_source: str, rules: Rec.BasketRules,
+                       root: str, target: int = 6) -> DataFrame:
     """Advance draft sessions as replies arrive; returns the latest state per session.
 
     Each micro-batch is one batch of a ``CommitLog``: it stores its replies,
@@ -64,12 +64,10 @@ def run_draft_sessions(spark: SparkSession, drafts: DataFrame, replies_source: s
     a session is its state of the latest batch that touched it.
     """
     log = CommitLog(spark, root)
-    # The rules are fixed for the whole stream: ranked once, reused by every batch.
-    ranked = Rec.ranked_rule_table(itemsets, n, min_lift, max_total=target)
     attempt = log.begin(-1)
     if attempt is not None:
         empty = spark.createDataFrame([], DRAFT_REPLIES)
-        initial, _ = Rec.replay(drafts, empty, itemsets, n, target, min_lift, ranked)
+        initial, _ = Rec.replay(drafts, empty, target=target, ranked_rules=rules)
         log.write(initial, "states", -1, attempt)
         log.commit(-1, attempt)
 
@@ -83,7 +81,7 @@ def run_draft_sessions(spark: SparkSession, drafts: DataFrame, replies_source: s
         touched = current.select("session_id").distinct()
         replies = every.join(touched, "session_id", "left_semi")
         sessions = drafts.join(touched, "session_id", "left_semi")
-        final, _ = Rec.replay(sessions, replies, itemsets, n, target, min_lift, ranked)
+        final, _ = Rec.replay(sessions, replies, target=target, ranked_rules=rules)
         log.write(final, "states", epoch, attempt)
         log.commit(epoch, attempt)
 
@@ -100,14 +98,12 @@ def run_draft_sessions(spark: SparkSession, drafts: DataFrame, replies_source: s
 
 def stream_draft_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Final draft and status of every session, advanced as replies stream in."""
-    from rulecraft.plans.drafts import TARGET, parse_draft_picks, tool_itemsets
-    from rulecraft.plans.pastes import TOOL_MIN_LIFT
+    from rulecraft.plans.drafts import TARGET, parse_draft_picks, tool_rules
 
     root = root or work_dir(spark, "draft-stream")
     drafts = parse_draft_picks(spark, data_dir).select("session_id", "items")
-    itemsets, n = tool_itemsets(spark, data_dir)
-    return run_draft_sessions(spark, drafts, table_path(data_dir, "draft_replies"), itemsets, n, root,
-                              TARGET, TOOL_MIN_LIFT)
+    rules = tool_rules(spark, data_dir, TARGET)
+    return run_draft_sessions(spark, drafts, table_path(data_dir, "draft_replies"), rules, root, TARGET)
 
 
 def run_live_suggestions(spark: SparkSession, logs_source: str, requests_source: str, root: str,

@@ -142,3 +142,30 @@ def test_picks_are_cleaned(spark):
     assert got == {1: (["a", "b", "c"], 3), 2: ([], 0), 3: ([], 0), 4: (["A", "a"], 2)}
     kept = {r["session_id"]: r["items"] for r in Rec.drafts_from_picks(df, distinct=False).collect()}
     assert kept[1] == ["a", "b", "a", "c"]
+
+
+@pytest.mark.parametrize("min_lift", [None, 0.9])
+def test_rules_counted_in_baskets_serve_the_same_walks(spark, min_lift):
+    baskets = spark.createDataFrame(make_baskets(), "id int, items array<string>")
+    itemsets, n = mining.frequent_itemsets(baskets, 0.02, ["id"])
+    every = R.association_rules(itemsets, n)
+    rules = python_rules((every if min_lift is None else R.filter_by_lift(every, min_lift)).collect())
+    drafts = spark.createDataFrame(DRAFTS, "session_id long, items array<string>")
+    counted = Rec.BasketRules(baskets, ["id"], 0.02, min_lift)
+    done = Rec.greedy_complete(drafts, ["session_id"], target=TARGET, best=counted)
+    assert {r["session_id"]: (r["items"], r["status"], r["added"]) for r in done.collect()} == {
+        sid: walk_greedy(items, rules) for sid, items in DRAFTS}
+
+    replies = spark.createDataFrame([(s, q, d, None) for s, q, d in REPLIES], "session_id long, seq int, decision string, replied_at timestamp")
+    final, offers = Rec.replay(drafts, replies, target=TARGET, ranked_rules=Rec.BasketRules(baskets, ["id"], 0.02, min_lift, TARGET))
+    walks = {sid: walk_replay(items, [(q, d) for s, q, d in REPLIES if s == sid], rules) for sid, items in DRAFTS}
+    assert {r["session_id"]: (r["items"], r["status"], r["accepted"]) for r in final.collect()} == {s: w[:3] for s, w in walks.items()}
+    assert offers.count() == sum(len(w[3]) for w in walks.values())
+
+
+def test_only_rules_that_are_asked_for_are_counted(spark):
+    baskets = spark.createDataFrame(make_baskets(), "id int, items array<string>")
+    itemsets, n = mining.frequent_itemsets(baskets, 0.02, ["id"])
+    keys = spark.createDataFrame([(["a", "b"],), (["h"],)], "antecedents array<string>")
+    got = Rec.BasketRules(baskets, ["id"], 0.02).rules(keys)
+    assert sorted(map(str, got.collect())) == sorted(map(str, R.association_rules(itemsets, n).join(keys, "antecedents").select(got.columns).collect()))
