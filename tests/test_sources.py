@@ -3,12 +3,14 @@ basket shards, each checked by an exact round trip or a hand count."""
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rulecraft.plans import variants
 from rulecraft.schemas import MEMBER_BASKETS
 from rulecraft.sources import logs as LS
 from rulecraft.sources import pastes as P
@@ -101,6 +103,16 @@ def test_basket_rows_shards_are_even_and_complete(spark, scratch_dir):
     assert sorted(r["log_id"] for r in back.collect()) == list(range(25))
 
 
+def test_compacted_logs_are_even_compressed_shards(spark, small_dir, scratch_dir):
+    baskets = variants.compact_match_logs(spark, small_dir, scratch_dir, baskets_per_shard=100).count()
+    files = [f for f in os.listdir(f"{scratch_dir}/shards") if f.startswith("part-")]
+    sizes = []
+    for name in files:
+        with gzip.open(os.path.join(scratch_dir, "shards", name), "rt", encoding="utf-8") as shard:
+            sizes.append(sum(1 for _ in shard))
+    assert len(sizes) == -(-baskets // 100) and sum(sizes) == baskets and max(sizes) - min(sizes) <= 1
+
+
 def test_envelopes_round_trip_in_order(spark, scratch_dir):
     df = baskets_frame(spark, 23)
     shards.write_envelopes(df, f"{scratch_dir}/env", [F.col("log_id").asc()], baskets_per_shard=10)
