@@ -54,6 +54,17 @@ def test_log_files_become_encoded_teams(spark, scratch_dir):
     assert [(r["reason"], r["detail"], r["file_name"].endswith("/3.json")) for r in bad] == [("unknown_move", "unheard", True)]
 
 
+def test_log_files_of_several_folders_become_one_document(spark, scratch_dir):
+    # Invented logs of one member each.
+    folders = [f"{scratch_dir}/{k}" for k in range(3)]
+    for folder, move in zip(folders, ("hit", "bite", "hit")):
+        Path(folder).mkdir()
+        Path(folder, "1.json").write_text(json.dumps({"p1team": [{"species": "A", "moves": [move]}]}), encoding="utf-8")
+    vocab = spark.createDataFrame([(7, "bite"), (3, "hit")], "tag_id bigint, tag string")
+    found = variants.encode_log_files(spark, folders, vocab, f"{scratch_dir}-out")
+    assert [r["items"] for r in sorted(found.collect())] == [["A_0"], ["A_1"], ["A_0"]]
+
+
 def test_moves_are_ordered_without_regrouping(spark, small_dir):
     plan = variants.canonicalize_member_moves(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
