@@ -67,7 +67,9 @@ def test_log_files_of_several_folders_become_one_document(spark, scratch_dir):
 
 def test_moves_are_ordered_without_regrouping(spark, small_dir):
     plan = variants.canonicalize_member_moves(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and "Join" not in plan
+    # Only copies of logs are shuffled; the two joins tell them from the other logs by a broadcast list of ids.
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("BroadcastExchange") == 2 and plan.count("Exchange") == 3
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("Join") == 2
 
 
 def test_exported_teams_can_be_imported(spark, scratch_dir):
