@@ -29,6 +29,8 @@ from rulecraft.sources.sinks import write_table
 
 # Draft-key tables up to this many rows are broadcast into the rule lookup.
 BROADCAST_KEY_ROWS = 2_000_000
+# So many item names, over all rows, are broadcast to find the rules of drafts in the baskets.
+BROADCAST_NAMES = 3_000_000
 ACCEPT = "accept"
 
 
@@ -144,8 +146,8 @@ class BasketRules:
         split = self.sets.select("items", "n", F.explode(mask_sequence(F.size("items"))).alias("mask")).where(F.bit_count("mask").isin(sizes))
         holders = split.select(subset_by_mask(F.col("items"), F.col("mask")).alias("antecedents"),
                                complement_by_mask(F.col("items"), F.col("mask")).alias("rest"), "n")
-        holders = holders.join(_maybe_broadcast(keys), "antecedents", "left_semi").groupBy("antecedents", "rest").agg(F.sum("n").alias("n"))
-        holders = write_table(holders, f"{path}/holders")
+        # Distinct baskets differ in what is left beside an antecedent, so there is nothing to merge.
+        holders = write_table(holders.join(_maybe_broadcast(keys), "antecedents", "left_semi"), f"{path}/holders")
         beside = holders.select("antecedents", F.explode("rest").alias("item"), "n").groupBy("antecedents", "item").agg(
             F.sum("n").alias("n")).where(F.col("n") >= self.least)
         # As many entries as there are items, at most.
@@ -158,6 +160,10 @@ class BasketRules:
                 floor = F.when(floor >= F.col("fa") * self.min_lift, floor).otherwise(F.lit(self.least))
         open_items = beside.join(fa, "antecedents").withColumn("floor", floor).select(
             "antecedents", "fa", "floor", F.transform(F.filter("beside", lambda b: b["n"] >= F.col("floor")), lambda b: b["item"]).alias("open"))
+        open_items = write_table(open_items, f"{path}/open")
+        names = open_items.agg(F.sum(F.size("antecedents") + F.size("open"))).first()[0] or 0
+        if names <= BROADCAST_NAMES:
+            open_items = F.broadcast(open_items)
         parts = holders.join(open_items, "antecedents").select(
             "antecedents", "fa", "floor", F.array_intersect("rest", "open").alias("rest"), "n").where(F.size("rest") > 0)
         parts = parts.select("antecedents", "fa", "floor", "rest", "n", F.explode(mask_sequence(F.size("rest"))).alias("mask"))

@@ -11,6 +11,7 @@ import pytest
 from rulecraft.operators import mining
 from rulecraft.operators import recommend as Rec
 from rulecraft.operators import rules as R
+from rulecraft.sources.sinks import write_table
 
 ITEMS = list("abcdefgh")
 
@@ -169,3 +170,18 @@ def test_only_rules_that_are_asked_for_are_counted(spark):
     keys = spark.createDataFrame([(["a", "b"],), (["h"],)], "antecedents array<string>")
     got = Rec.BasketRules(baskets, ["id"], 0.02).rules(keys)
     assert sorted(map(str, got.collect())) == sorted(map(str, R.association_rules(itemsets, n).join(keys, "antecedents").select(got.columns).collect()))
+
+
+def test_baskets_that_hold_a_draft_are_not_shuffled(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, path):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        return write_table(df, path)
+
+    monkeypatch.setattr(Rec, "write_table", noted)
+    baskets = spark.createDataFrame(make_baskets(), "id int, items array<string>")
+    keys = spark.createDataFrame([(["a", "b"],)], "antecedents array<string>")
+    Rec.BasketRules(baskets, ["id"], 0.02).rules(keys, 1)
+    assert "hashpartitioning" in plans["sets"]
+    assert "hashpartitioning" not in plans["holders"]
