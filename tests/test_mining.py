@@ -196,3 +196,21 @@ def test_rare_subsets_of_frequent_items_are_not_counted(spark):
     assert {(tuple(r["items"]), r["freq"]) for r in found.collect()} == {(("a",), 100), (("b",), 100), (("a", "b"), 100)}
     found, _ = mining.frequent_itemsets(sets, 0.1, ["id"])
     assert found.where("size = 3").count() == 20 and found.agg(F.max("size")).first()[0] == 3
+
+
+def test_ordered_rules_sort_counts_only(spark, monkeypatch):
+    """Each split of an itemset is looked up once, and metrics are worked out after the sort."""
+    sorted_columns, position = [], ranking.global_position
+
+    def noted(df, *args, **kwargs):
+        sorted_columns.extend(df.columns)
+        return position(df, *args, **kwargs)
+
+    monkeypatch.setattr(R, "global_position", noted)
+    baskets = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a", "b"]), (3, ["c", "d"]), (4, [])], "id int, items array<string>")
+    itemsets, n = mining.frequent_itemsets(baskets, 1e-7, ["id"])
+    assert R.rule_splits(itemsets, both_ways=False).count() * 2 == R.rule_splits(itemsets).count() == 14
+    got = R.order_counted(R.counted_rules(itemsets), n, 1.0)
+    assert sorted(sorted_columns) == ["antecedents", "consequents", "fa", "fc", "freq"]
+    want = R.order_rules(R.filter_by_lift(R.association_rules(itemsets, n), 1.0), "rank")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
