@@ -26,11 +26,12 @@ from rulecraft.operators import rules as R
 from rulecraft.operators.ranking import rank_within
 from rulecraft.session import work_dir
 from rulecraft.sources.sinks import write_table
+from rulecraft.sources.vocabulary import LOOKUP_BYTES, id_lookup, number_tags, tag_lookup
 
 # Draft-key tables up to this many rows are broadcast into the rule lookup.
 BROADCAST_KEY_ROWS = 2_000_000
-# So many item names, over all rows, are broadcast to find the rules of drafts in the baskets.
-BROADCAST_NAMES = 3_000_000
+# So many items, over all rows, are broadcast to find the rules of drafts in the baskets.
+BROADCAST_ITEMS = 3_000_000
 ACCEPT = "accept"
 
 
@@ -115,17 +116,27 @@ def ranked_rule_table(itemsets: DataFrame, n: int, min_lift: float | None = None
 class BasketRules:
     """The rules of given antecedents, counted in ``baskets`` when they are asked for.
 
-    They equal those of all itemsets with ``min_support``, in the same order.
+    They equal those of all itemsets with ``min_support``, in the same order.  Items are counted by their
+    numbers, which lie in the order of their names, and antecedents by the number of their row, so little is
+    shuffled.  Names too many to be looked up inside baskets stay as they are.
     """
 
     def __init__(self, baskets: DataFrame, key_cols: list[str], min_support: float, min_lift: float | None = None,
                  max_total: int | None = None):
-        spark = baskets.sparkSession
+        path = work_dir(baskets.sparkSession, "distinct-baskets")
         sets = mining.basket_sets(baskets, key_cols).groupBy("items").agg(F.count(F.lit(1)).alias("n"))
-        self.sets = write_table(sets, f"{work_dir(spark, 'distinct-baskets')}/sets")
+        self.sets = write_table(sets, f"{path}/sets")
         self.n = self.sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         self.least = mining.min_count(self.n, min_support)
         self.min_lift, self.max_total = min_lift, max_total
+        self._numbers = self._names = lambda items: items
+        names = self.sets.select(F.explode("items").alias("tag")).distinct()
+        if (names.agg(F.sum(F.octet_length("tag") + 16)).first()[0] or 0) <= LOOKUP_BYTES:
+            vocabulary = number_tags(names)
+            number, name = tag_lookup(vocabulary), id_lookup(vocabulary)
+            self._numbers = lambda items: F.transform(items, lambda x: number(x).cast("int"))
+            self._names = lambda items: F.transform(items, name)
+            self.sets = write_table(self.sets.select(self._numbers(F.col("items")).alias("items"), "n"), f"{path}/numbered")
 
     def _counts(self, wanted: DataFrame) -> DataFrame:
         """How many baskets hold each of the ``wanted`` sets: items, freq."""
@@ -134,54 +145,75 @@ class BasketRules:
             F.bit_count("mask") <= longest).select(subset_by_mask(F.col("items"), F.col("mask")).alias("items"), "n")
         return held.join(_maybe_broadcast(wanted), "items", "left_semi").groupBy("items").agg(F.sum("n").alias("freq"))
 
-    def rules(self, keys: DataFrame, k: int | None = None) -> DataFrame:
-        """Rules (with metrics) of each of ``keys.antecedents``; with ``k``, the ``k`` best of each and maybe more.
+    def _keys(self, keys: DataFrame, path: str) -> DataFrame:
+        """Each of ``keys.antecedents`` once, with its number ``key`` and its items as baskets have them in ``held``."""
+        keys = keys.select("antecedents").where(F.size("antecedents") > 0).distinct()
+        return write_table(keys.select(F.monotonically_increasing_id().alias("key"), "antecedents",
+                                       self._numbers(F.col("antecedents")).alias("held")), f"{path}/keys")
+
+    def _named(self, rules: DataFrame, keys: DataFrame) -> DataFrame:
+        """``rules`` with the names of both sides in place of their numbers."""
+        named = rules.withColumnRenamed("antecedents", "key").join(_maybe_broadcast(keys.select("key", "antecedents")), "key")
+        return named.withColumn("consequents", self._names(F.col("consequents"))).select(rules.columns)
+
+    def _numbered_rules(self, keys: DataFrame, path: str, k: int | None) -> DataFrame:
+        """Rules (with metrics) of each of ``keys``, whose number is in ``antecedents``; with ``k``, the ``k`` best of each
+        and maybe more.
 
         No rule is more frequent than its antecedent with one item of its consequent.  So where ``k`` items each
         occur ``floor`` times beside an antecedent, its ``k`` best rules are as frequent and made of such items.
         """
-        path = work_dir(self.sets.sparkSession, "basket-rules")
-        keys = write_table(keys.select("antecedents").where(F.size("antecedents") > 0).distinct(), f"{path}/keys")
-        sizes = [r[0] for r in keys.select(F.size("antecedents")).distinct().collect()]
+        sizes = [r[0] for r in keys.select(F.size("held")).distinct().collect()]
         split = self.sets.select("items", "n", F.explode(mask_sequence(F.size("items"))).alias("mask")).where(F.bit_count("mask").isin(sizes))
-        holders = split.select(subset_by_mask(F.col("items"), F.col("mask")).alias("antecedents"),
-                               complement_by_mask(F.col("items"), F.col("mask")).alias("rest"), "n")
+        holders = split.select(subset_by_mask(F.col("items"), F.col("mask")).alias("held"),
+                               complement_by_mask(F.col("items"), F.col("mask")).alias("rest"), F.bit_count("mask").alias("length"), "n")
         # Distinct baskets differ in what is left beside an antecedent, so there is nothing to merge.
-        holders = write_table(holders.join(_maybe_broadcast(keys), "antecedents", "left_semi"), f"{path}/holders")
-        beside = holders.select("antecedents", F.explode("rest").alias("item"), "n").groupBy("antecedents", "item").agg(
+        holders = holders.join(_maybe_broadcast(keys.select("key", "held")), "held").select("key", "length", "rest", "n")
+        holders = write_table(holders, f"{path}/holders")
+        beside = holders.select("key", F.explode("rest").alias("item"), "n").groupBy("key", "item").agg(
             F.sum("n").alias("n")).where(F.col("n") >= self.least)
         # As many entries as there are items, at most.
-        beside = beside.groupBy("antecedents").agg(F.sort_array(F.collect_list(F.struct("n", "item")), asc=False).alias("beside"))
-        fa = holders.groupBy("antecedents").agg(F.sum("n").alias("fa"))
+        beside = beside.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "item")), asc=False).alias("beside"))
+        fa = holders.groupBy("key").agg(F.sum("n").alias("fa"))
         floor = F.lit(self.least).cast("bigint")
         if k is not None:
             floor = F.greatest(floor, F.coalesce(F.get("beside", F.lit(k - 1))["n"], F.lit(0)))
             if self.min_lift is not None:  # a lift is no less than the confidence, so these all pass the filter
                 floor = F.when(floor >= F.col("fa") * self.min_lift, floor).otherwise(F.lit(self.least))
-        open_items = beside.join(fa, "antecedents").withColumn("floor", floor).select(
-            "antecedents", "fa", "floor", F.transform(F.filter("beside", lambda b: b["n"] >= F.col("floor")), lambda b: b["item"]).alias("open"))
+        open_items = beside.join(fa, "key").withColumn("floor", floor).select(
+            "key", "fa", "floor", F.transform(F.filter("beside", lambda b: b["n"] >= F.col("floor")), lambda b: b["item"]).alias("open"))
         open_items = write_table(open_items, f"{path}/open")
-        names = open_items.agg(F.sum(F.size("antecedents") + F.size("open"))).first()[0] or 0
-        if names <= BROADCAST_NAMES:
-            open_items = F.broadcast(open_items)
-        parts = holders.join(open_items, "antecedents").select(
-            "antecedents", "fa", "floor", F.array_intersect("rest", "open").alias("rest"), "n").where(F.size("rest") > 0)
-        parts = parts.select("antecedents", "fa", "floor", "rest", "n", F.explode(mask_sequence(F.size("rest"))).alias("mask"))
+        listed = open_items.agg(F.sum(F.size("open") + 1)).first()[0] or 0
+        near = F.broadcast if listed <= BROADCAST_ITEMS else lambda table: table
+        parts = holders.join(near(open_items.select("key", "open")), "key").select(
+            "key", "length", F.array_intersect("rest", "open").alias("rest"), "n").where(F.size("rest") > 0)
+        parts = parts.select("key", "length", "rest", "n", F.explode(mask_sequence(F.size("rest"))).alias("mask"))
         if self.max_total is not None:
-            parts = parts.where(F.size("antecedents") + F.bit_count("mask") <= self.max_total)
-        found = parts.select("antecedents", "fa", "floor", subset_by_mask(F.col("rest"), F.col("mask")).alias("consequents"), "n").groupBy(
-            "antecedents", "consequents").agg(F.sum("n").alias("freq"), F.first("fa").alias("fa"), F.first("floor").alias("floor"))
-        found = write_table(found.where("freq >= floor").drop("floor"), f"{path}/found")
+            parts = parts.where(F.col("length") + F.bit_count("mask") <= self.max_total)
+        found = parts.select("key", subset_by_mask(F.col("rest"), F.col("mask")).alias("consequents"), "n").groupBy(
+            "key", "consequents").agg(F.sum("n").alias("freq"))
+        # What holds for a whole antecedent is joined after the shuffle, not sent along with each row.
+        found = found.join(near(open_items.select("key", "fa", "floor")), "key").where("freq >= floor")
+        found = write_table(found.select(F.col("key").alias("antecedents"), "consequents", "freq", "fa"), f"{path}/found")
         fc = self._counts(found.select(F.col("consequents").alias("items")).distinct()).select(
             F.col("items").alias("consequents"), F.col("freq").alias("fc"))
         rules = R.with_metrics(found.join(fc, "consequents"), self.n)
         return rules if self.min_lift is None else R.filter_by_lift(rules, self.min_lift)
 
+    def rules(self, keys: DataFrame, k: int | None = None) -> DataFrame:
+        """Rules (with metrics) of each of ``keys.antecedents``; with ``k``, the ``k`` best of each and maybe more."""
+        path = work_dir(self.sets.sparkSession, "basket-rules")
+        keys = self._keys(keys, path)
+        return self._named(self._numbered_rules(keys, path, k), keys)
+
     def ranked(self, keys: DataFrame, k: int) -> DataFrame:
         """The ``k`` best rules of each key: antecedents, consequents, rank and ``depth``, their number."""
-        top = R.top_rules(self.rules(keys, k), k).select("antecedents", "consequents", "rank")
-        top = write_table(top, f"{work_dir(self.sets.sparkSession, 'best-rules')}/ranked")
-        return top.join(top.groupBy("antecedents").agg(F.count(F.lit(1)).alias("depth")), "antecedents")
+        path = work_dir(self.sets.sparkSession, "basket-rules")
+        keys = self._keys(keys, path)
+        top = R.top_rules(self._numbered_rules(keys, path, k), k).select("antecedents", "consequents", "rank")
+        top = write_table(top, f"{path}/ranked")
+        depth = top.groupBy("antecedents").agg(F.count(F.lit(1)).alias("depth"))
+        return self._named(top.join(depth, "antecedents"), keys)
 
 
 def _for_keys(table: DataFrame | BasketRules, keys: DataFrame, k: int = 1) -> DataFrame:

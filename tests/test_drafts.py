@@ -185,3 +185,21 @@ def test_baskets_that_hold_a_draft_are_not_shuffled(spark, monkeypatch):
     Rec.BasketRules(baskets, ["id"], 0.02).rules(keys, 1)
     assert "hashpartitioning" in plans["sets"]
     assert "hashpartitioning" not in plans["holders"]
+
+
+@pytest.mark.parametrize("lookup_bytes", [Rec.LOOKUP_BYTES, 0])
+def test_rules_are_counted_by_numbers_where_names_can_be_looked_up(spark, monkeypatch, lookup_bytes):
+    types = {}
+
+    def noted(df, path):
+        types[path.rsplit("/", 1)[1]] = dict(df.dtypes)
+        return write_table(df, path)
+
+    monkeypatch.setattr(Rec, "write_table", noted)
+    monkeypatch.setattr(Rec, "LOOKUP_BYTES", lookup_bytes)
+    baskets = spark.createDataFrame([(1, ["b", "a", "é"]), (2, ["a", "b"]), (3, ["é", None])], "id int, items array<string>")
+    keys = spark.createDataFrame([(["a"],), (["a", "zz"],)], "antecedents array<string>")
+    got = {(*r["antecedents"], "->", *r["consequents"]): r["freq"] for r in Rec.BasketRules(baskets, ["id"], 0.01).rules(keys).collect()}
+    assert got == {("a", "->", "b"): 2, ("a", "->", "é"): 1, ("a", "->", "b", "é"): 1}
+    assert types["found"]["antecedents"] == "bigint"
+    assert types["found"]["consequents"] == ("array<int>" if lookup_bytes else "array<string>")
